@@ -88,7 +88,9 @@ def format_catalog(songs: DataFrame) -> DataFrame:
     return catalog_with_order(songs).select(*CATALOG_COLUMNS)
 
 
-CATALOG_ORDER = [F.desc_nulls_last(RAW_SCORE), F.asc_nulls_last("year"), F.asc(SOURCE)]
+def catalog_order() -> list[Column]:
+    """Unrounded score descending, year ascending (NULLs last), then file."""
+    return [F.desc_nulls_last(RAW_SCORE), F.asc_nulls_last("year"), F.asc(SOURCE)]
 
 
 def sorted_catalog(songs: DataFrame) -> DataFrame:
@@ -97,7 +99,7 @@ def sorted_catalog(songs: DataFrame) -> DataFrame:
     The one global sort of the workload: range-partitioned, so it spreads
     over all tasks and spills like any sort.
     """
-    return catalog_with_order(songs).orderBy(*CATALOG_ORDER).select(*CATALOG_COLUMNS)
+    return catalog_with_order(songs).orderBy(*catalog_order()).select(*CATALOG_COLUMNS)
 
 
 def year_bounds(catalog: DataFrame) -> DataFrame:
@@ -144,7 +146,7 @@ def search_condition(term: str | None, regex: bool = True) -> Column | None:
     if not term:
         return None
     if regex:
-        pattern = F.lit("(?iu)" + term)
+        pattern = "(?iu)" + term
         return F.col("artist_name").rlike(pattern) | F.col("title").rlike(pattern)
     needle = F.lower(F.lit(term))
     return F.lower("artist_name").contains(needle) | F.lower("title").contains(needle)
@@ -234,7 +236,7 @@ def explore_top_songs(explored: DataFrame, k: int = 20) -> DataFrame:
 
 def explore_page(explored: DataFrame, n: int = 250) -> DataFrame:
     """The first n rows of the selection in catalog order."""
-    return top_k(explored, CATALOG_ORDER, n).select(*PAGE_COLUMNS)
+    return top_k(explored, catalog_order(), n).select(*PAGE_COLUMNS)
 
 
 def export_rows(explored: DataFrame) -> DataFrame:
