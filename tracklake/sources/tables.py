@@ -20,6 +20,9 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tracklake.sources.schemas import SCHEMAS
 
 TABLES = (
     "track_files",
@@ -43,7 +46,10 @@ class TrackTables:
     root: str
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.root, name))
+        """A record table; the declared schema spares reading file footers."""
+        schema: StructType | None = SCHEMAS.get(name)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(table_path(self.root, name))
 
     @cached_property
     def files(self) -> DataFrame:
