@@ -52,7 +52,8 @@ def rank_with_samples(
 
     Samples are computed only for the k winning groups: the winners (at most
     k rows, a proven bound) are broadcast into a semi-join that trims the
-    input before the sample step.
+    input before the sample step. The input is read by both branches; when
+    it is expensive, pass a checkpointed or stored table.
     """
     ranked = top_groups(df, group, measures, order_by, k)
     winners = F.broadcast(ranked.select(group))

@@ -111,12 +111,15 @@ def year_range_condition(catalog: DataFrame, lo: int | None = None, hi: int | No
     """lo <= year <= hi; missing bounds default to the catalog's own bounds.
 
     NULL years fail the test, except that it is skipped when no row has a
-    year. The defaults are scalar subqueries, computed once per query.
+    year. The defaults come from one scalar subquery, computed once.
     """
-    lo_c = F.lit(lo) if lo is not None else catalog.select(F.min("year")).scalar()
-    hi_c = F.lit(hi) if hi is not None else catalog.select(F.max("year")).scalar()
-    any_year = catalog.select(F.max("year")).scalar()
-    return F.col("year").between(lo_c, hi_c) | any_year.isNull()
+    year = F.col("year")
+    if lo is not None and hi is not None:
+        return year.between(lo, hi)
+    bounds = catalog.select(F.struct(F.min("year").alias("lo"), F.max("year").alias("hi"))).scalar()
+    lo_c = F.lit(lo) if lo is not None else bounds["lo"]
+    hi_c = F.lit(hi) if hi is not None else bounds["hi"]
+    return year.between(lo_c, hi_c) | bounds["hi"].isNull()
 
 
 def filter_year_range(catalog: DataFrame, lo: int | None = None, hi: int | None = None) -> DataFrame:
