@@ -270,3 +270,85 @@ def table_shape(df: DataFrame, fail_when_empty: bool = False, what: str = "rows"
     return df.agg(rows.cast("bigint").alias("row_count")).withColumn(
         "column_count", F.lit(len(df.columns)).cast("int")
     )
+
+
+# DuckDB SQL stating what the counting and trend queries return, over the
+# record tables registered as views (see tracklake.plans.records.SONGS_SQL).
+def _over_songs(body: str) -> str:
+    from tracklake.plans.records import SONGS_SQL
+
+    return SONGS_SQL + body
+
+
+OVERVIEW_SQL = _over_songs("""
+SELECT count(*)::BIGINT AS song_count, count(DISTINCT artist_id)::BIGINT AS artist_count,
+       count(song_hotttnesss)::BIGINT AS songs_with_hotness, count(year)::BIGINT AS songs_with_year,
+       count(artist_location)::BIGINT AS songs_with_location,
+       min(year)::INTEGER AS min_year, max(year)::INTEGER AS max_year
+FROM songs
+""")
+
+LOCATION_COVERAGE_SQL = _over_songs("""
+SELECT coalesce(count(artist_location)::DOUBLE / nullif(count(*), 0), 0.0)::DOUBLE AS location_coverage FROM songs
+""")
+
+SONGS_SHAPE_SQL = _over_songs("SELECT count(*)::BIGINT AS row_count, 17::INTEGER AS column_count FROM songs")
+
+YEARLY_PEAK_SQL = _over_songs("""
+SELECT year::INTEGER AS year, (round_even(max(song_hotttnesss) * 1000, 0) / 1000)::DOUBLE AS peak_song_hotttnesss
+FROM songs WHERE year IS NOT NULL AND song_hotttnesss IS NOT NULL GROUP BY year ORDER BY year
+""")
+
+POPULAR_BY_YEAR_SQL = _over_songs("""
+SELECT year::INTEGER AS year, count(*)::BIGINT AS popular_song_count
+FROM songs WHERE year IS NOT NULL AND song_hotttnesss >= 0.5 GROUP BY year ORDER BY year
+""")
+
+KEY_DISTRIBUTION_SQL = _over_songs("""
+SELECT key::INTEGER AS key, count(*)::BIGINT AS song_count,
+       CASE WHEN key BETWEEN 0 AND 11
+            THEN ['C', 'C#/Db', 'D', 'D#/Eb', 'E', 'F', 'F#/Gb', 'G', 'G#/Ab', 'A', 'A#/Bb', 'B'][key + 1]
+            ELSE 'Unknown' END AS key_label
+FROM songs WHERE key IS NOT NULL GROUP BY key ORDER BY song_count DESC, key
+""")
+
+MODE_DISTRIBUTION_SQL = _over_songs("""
+SELECT mode::INTEGER AS mode, count(*)::BIGINT AS song_count,
+       CASE mode WHEN 0 THEN 'Minor' WHEN 1 THEN 'Major' ELSE 'Unknown' END AS mode_label
+FROM songs WHERE mode IS NOT NULL GROUP BY mode ORDER BY song_count DESC, mode
+""")
+
+TIME_SIGNATURE_DISTRIBUTION_SQL = _over_songs("""
+SELECT time_signature::INTEGER AS time_signature, count(*)::BIGINT AS song_count,
+       time_signature::VARCHAR || '/4' AS time_signature_label
+FROM songs WHERE time_signature IS NOT NULL GROUP BY time_signature ORDER BY time_signature
+""")
+
+TEMPO_BANDS_SQL = _over_songs("""
+SELECT b AS tempo_band_start, count(*)::BIGINT AS song_count,
+       (round_even(avg(song_hotttnesss::DECIMAL(38, 12)) * 1000, 0) / 1000)::DOUBLE AS avg_song_hotttnesss,
+       b::VARCHAR || '-' || (b + 19)::VARCHAR || ' BPM' AS tempo_band_label
+FROM (SELECT (floor(tempo / 20) * 20)::INTEGER AS b, song_hotttnesss FROM songs WHERE tempo > 0)
+GROUP BY b ORDER BY b
+""")
+
+DURATION_BANDS_SQL = _over_songs("""
+SELECT b AS duration_band_start, count(*)::BIGINT AS song_count,
+       (round_even(avg(song_hotttnesss::DECIMAL(38, 12)) * 1000, 0) / 1000)::DOUBLE AS avg_song_hotttnesss,
+       (b // 60)::VARCHAR || '-' || (b // 60 + 1)::VARCHAR || ' min' AS duration_band_label
+FROM (SELECT (floor(duration / 60) * 60)::INTEGER AS b, song_hotttnesss FROM songs WHERE duration > 0)
+GROUP BY b ORDER BY b
+""")
+
+AUDIO_OVERVIEW_EXACT_SQL = _over_songs("""
+SELECT count_if(tempo > 0)::BIGINT AS songs_with_tempo,
+       count_if(duration > 0)::BIGINT AS songs_with_duration,
+       count(loudness)::BIGINT AS songs_with_loudness,
+       (round_even(quantile_disc(tempo, 0.5) * 10, 0) / 10)::DOUBLE AS median_tempo,
+       (round_even(avg(CASE WHEN tempo > 0 THEN tempo::DECIMAL(38, 12) END) * 10, 0) / 10)::DOUBLE AS avg_tempo,
+       (round_even(quantile_disc(duration, 0.5) * 10, 0) / 10)::DOUBLE AS median_duration,
+       (round_even(avg(CASE WHEN duration > 0 THEN duration::DECIMAL(38, 12) END) * 10, 0) / 10)::DOUBLE AS avg_duration,
+       (round_even(avg(loudness::DECIMAL(38, 12)) * 10, 0) / 10)::DOUBLE AS avg_loudness,
+       (round_even(count_if(mode = 1)::DOUBLE / nullif(count_if(mode = 0) + count_if(mode = 1), 0) * 1000, 0) / 1000)::DOUBLE AS major_share
+FROM songs
+""")

@@ -245,3 +245,13 @@ def explore_page(explored: DataFrame, n: int = 250) -> DataFrame:
 def export_rows(explored: DataFrame) -> DataFrame:
     """Every explored row with the thirteen download columns."""
     return explored.select(*EXPORT_COLUMNS)
+
+
+def _year_bounds_sql() -> str:
+    from tracklake.plans.records import SONGS_SQL
+
+    return SONGS_SQL + "SELECT min(year)::INTEGER AS min_year, max(year)::INTEGER AS max_year FROM songs"
+
+
+# DuckDB SQL for the catalog's year bounds.
+YEAR_BOUNDS_SQL = _year_bounds_sql()

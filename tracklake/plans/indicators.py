@@ -63,3 +63,15 @@ def clean_indicators(sheet: DataFrame) -> DataFrame:
     rows = rows.where(~F.col("description").eqNullSafe(F.lit(UNITS)))
     rows = drop_incomplete(rows, KEPT)
     return rows.select(*[F.col(src).alias(dst) for src, dst in RENAMED.items()])
+
+
+# DuckDB SQL for the units row and the cleaned sheet, over `indicators_raw`.
+UNITS_ROW_SQL = """
+SELECT description, population_gb_ni, unemployment_rate FROM indicators_raw WHERE description = 'Units'
+"""
+CLEAN_INDICATORS_SQL = """
+SELECT description AS year, population_gb_ni AS population, unemployment_rate
+FROM indicators_raw
+WHERE description IS DISTINCT FROM 'Units'
+  AND description IS NOT NULL AND population_gb_ni IS NOT NULL AND unemployment_rate IS NOT NULL
+"""

@@ -200,3 +200,28 @@ def metadata_shape(records: DataFrame) -> DataFrame:
     return records.agg(F.count("*").alias("row_count")).withColumn(
         "column_count", F.lit(len(METADATA_FIELDS)).cast("int")
     )
+
+
+# DuckDB SQL for the dated-row trends and the metadata count.
+_DATED_SQL = """
+WITH all_rows AS (
+    SELECT DISTINCT ON (m.source_file, m.row_index) m.source_file, m.row_index, m.song_hotttnesss, y.year
+    FROM song_metadata m LEFT JOIN song_years y USING (source_file, row_index)
+),
+dated AS (
+    SELECT * FROM all_rows
+    WHERE NOT lower(song_hotttnesss::VARCHAR) = 'nan' AND year IS NOT NULL AND year <> 0
+)
+"""
+DATED_YEARLY_PEAK_SQL = _DATED_SQL + """
+SELECT year::INTEGER AS year, max(song_hotttnesss)::DOUBLE AS peak_song_hotttnesss
+FROM dated GROUP BY year ORDER BY year
+"""
+DATED_POPULAR_BY_YEAR_SQL = _DATED_SQL + """
+SELECT year::INTEGER AS year, count(*)::BIGINT AS popular_song_count
+FROM dated WHERE song_hotttnesss >= 0.5 GROUP BY year ORDER BY year
+"""
+METADATA_SHAPE_SQL = """
+SELECT count(DISTINCT source_file)::BIGINT AS row_count, 20::INTEGER AS column_count
+FROM song_metadata WHERE row_index = 0
+"""

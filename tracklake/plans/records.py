@@ -129,3 +129,41 @@ def songs_table(tables: TrackTables, listing: DataFrame | None = None) -> DataFr
     identical, so the song dedup removes them too.
     """
     return dedup_songs(song_rows(tables, listing))
+
+
+# The songs table in DuckDB SQL, as a WITH prefix defining `songs`. It keeps
+# the id, location and measure columns the counting queries need; ids are
+# ASCII, so stripping ASCII white space and NULs cleans them, and a location
+# whose bytes are not valid UTF-8 is non-empty text after cleaning. NaN is
+# tested on the text form because DuckDB folds isnan() from Parquet
+# statistics that do not record NaN.
+_WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(0)"
+SONGS_SQL = f"""
+WITH meta AS (
+    SELECT DISTINCT ON (source_file) source_file,
+        NULLIF(trim(decode(song_id), {_WS}), '') AS song_id,
+        NULLIF(trim(decode(artist_id), {_WS}), '') AS artist_id,
+        CASE WHEN try(decode(artist_location)) IS NULL THEN 'invalid'
+             ELSE NULLIF(trim(decode(artist_location), {_WS}), '') END AS artist_location,
+        CASE WHEN lower(song_hotttnesss::VARCHAR) = 'nan' THEN NULL ELSE song_hotttnesss END AS song_hotttnesss
+    FROM song_metadata WHERE row_index = 0
+),
+audio AS (
+    SELECT source_file,
+        CASE WHEN lower(tempo::VARCHAR) = 'nan' THEN NULL ELSE tempo END AS tempo,
+        CASE WHEN lower(duration::VARCHAR) = 'nan' THEN NULL ELSE duration END AS duration,
+        CASE WHEN lower(loudness::VARCHAR) = 'nan' THEN NULL ELSE loudness END AS loudness,
+        key, mode, time_signature
+    FROM song_analysis WHERE row_index = 0
+),
+yr AS (SELECT source_file, CASE WHEN year > 0 THEN year END AS year FROM song_years WHERE row_index = 0),
+song_rows AS (
+    SELECT m.*, a.tempo, a.duration, a.loudness, a.key, a.mode, a.time_signature, y.year
+    FROM meta m JOIN audio a USING (source_file) LEFT JOIN yr y USING (source_file)
+),
+songs AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY source_file) AS rn FROM song_rows
+    ) WHERE rn = 1
+)
+"""
