@@ -171,3 +171,12 @@ def test_indicator_cleaning(spark):
     )
     got = sorted(map(tuple, clean_indicators(sheet).collect()), key=str)
     assert got == sorted([("1990", "57000", "7.1"), ("1990", "57000", "7.1"), ("1992", "", "9"), ("units", "x", "y")], key=str)
+
+
+def test_filter_valid(spark):
+    from tracklake.operators import drop_index_column, filter_valid
+
+    df = spark.createDataFrame([(1, 2.0, None), (None, 1.0, 1), (1, 0.0, 1), (1, 3.0, 1)], "a int, b double, c int")
+    assert filter_valid(df, present=["a"], positive=["b"], any_of=["c"]).count() == 1
+    assert filter_valid(df).count() == 4
+    assert drop_index_column(spark.createDataFrame([(0, 1)], "_c0 int, x int")).columns == ["x"]

@@ -1,6 +1,7 @@
 """General DataFrame operators the music queries are built from."""
 
 from tracklake.operators.dedup import keep_first
+from tracklake.operators.filters import drop_index_column, filter_equals, filter_valid
 from tracklake.operators.position import row_index, zip_by_position
 from tracklake.operators.quantile import exact_lower_quantile
 from tracklake.operators.ranking import smallest_distinct, top_groups
@@ -11,6 +12,9 @@ from tracklake.operators.topk import preview, top_k
 
 __all__ = [
     "band_histogram",
+    "drop_index_column",
+    "filter_equals",
+    "filter_valid",
     "exact_lower_quantile",
     "hash_sample",
     "keep_first",

@@ -21,12 +21,14 @@ from tracklake.functions.display import (
     time_signature_label,
 )
 from tracklake.operators.counts import band_histogram, value_counts
+from tracklake.operators.filters import filter_valid
 from tracklake.operators.quantile import exact_lower_quantile
 from tracklake.operators.ranking import rank_with_samples
 from tracklake.operators.sampling import hash_sample
 from tracklake.operators.topk import top_k
 
 SCORE = "song_hotttnesss"
+AUDIO_FEATURES = ("tempo", "duration", "loudness")
 MEDIAN_ACCURACY = 10000  # percentile_approx rank error is at most n / accuracy
 
 
@@ -232,10 +234,7 @@ def top_fast_tracks(songs: DataFrame, k: int = 20) -> DataFrame:
 
 def audio_scatter(songs: DataFrame, fraction: float = 0.35, seed: int = 7, cap: int = 1500) -> DataFrame:
     """A reproducible sample of scored songs with audio features, for scatter plots."""
-    eligible = songs.where(
-        F.col(SCORE).isNotNull()
-        & (F.col("tempo").isNotNull() | F.col("duration").isNotNull() | F.col("loudness").isNotNull())
-    )
+    eligible = filter_valid(songs, present=[SCORE], any_of=list(AUDIO_FEATURES))
     sample = hash_sample(eligible, fraction, seed, "source_file", cap)
     return sample.select(
         fill_display("title").alias("title"),
@@ -247,9 +246,6 @@ def audio_scatter(songs: DataFrame, fraction: float = 0.35, seed: int = 7, cap:
     )
 
 
-AUDIO_FEATURES = ("tempo", "duration", "loudness")
-
-
 def feature_vs_score(scatter: DataFrame, feature: str = "tempo") -> DataFrame:
     """Pairs of one audio feature and the score over the scatter sample."""
     if feature not in AUDIO_FEATURES:

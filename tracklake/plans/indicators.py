@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.operators.filters import filter_equals
+
 # Headers of the original sheet and the column names used here.
 SHEET_HEADERS = {
     "Description": "description",
@@ -39,7 +41,7 @@ def normalise_headers(sheet: DataFrame) -> DataFrame:
 
 def units_rows(sheet: DataFrame) -> DataFrame:
     """Rows whose description is exactly 'Units' (case and spaces matter)."""
-    return normalise_headers(sheet).where(F.col("description") == UNITS).select(*KEPT)
+    return filter_equals(normalise_headers(sheet), "description", UNITS).select(*KEPT)
 
 
 def anti_join(df: DataFrame, unwanted: DataFrame, on: list[str]) -> DataFrame:
