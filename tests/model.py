@@ -372,3 +372,33 @@ class Model:
                 continue
             out.append(vals)
         return out
+
+    @cached_property
+    def rhythm0(self):
+        return {r["source_file"]: r for r in self.rows("song_rhythm") if r["row_index"] == 0}
+
+    def scan_rhythm(self):
+        out = []
+        for f, m in self.meta0.items():
+            a, r = self.analysis0.get(f), self.rhythm0.get(f)
+            if a is None or r is None:
+                continue
+            out.append((f, dec(m["song_id"]), a["tempo"], a["time_signature"], a["mode"], a["key"],
+                        r["bars_start"], r["beats_start"], r["tatums_start"]))
+        return out
+
+    def join_track_rhythm(self):
+        tracks, rhythms = {}, {}
+        for f, m in self.meta0.items():
+            a = self.analysis0.get(f)
+            k = clean(m["song_id"])
+            if a is None or k is None:
+                continue
+            y = self.years0.get(f)
+            tracks.setdefault(k, []).append((dec(a["track_id"]), dec(m["title"]), a["duration"],
+                                             y["year"] if y else None, m["song_hotttnesss"]))
+            r = self.rhythm0.get(f)
+            if r is not None:
+                rhythms.setdefault(k, []).append((a["tempo"], r["bars_start"], r["beats_start"], a["time_signature"],
+                                                  r["tatums_start"], a["mode"], a["key"]))
+        return [(k, *t, *r) for k in tracks for t in tracks[k] for r in rhythms.get(k, [])]

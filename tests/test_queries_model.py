@@ -176,3 +176,15 @@ def test_indicators(spark, root, models):
     assert sorted(got, key=str) == sorted(m.indicators(), key=str)
     units = indicators.indicator_units_row(spark, root).collect()
     assert all(r["description"] == "Units" for r in units)
+
+
+def _arrays_as_tuples(rows):
+    return [tuple(tuple(x) if isinstance(x, list) else x for x in r) for r in rows]
+
+
+def test_rhythm_tables(spark, root, models):
+    m = model_for(models, root)
+    got = _arrays_as_tuples([tuple(r) for r in notebooks.scan_rhythm(spark, root).collect()])
+    same_rows(norm(got), norm(_arrays_as_tuples(m.scan_rhythm())))
+    got = _arrays_as_tuples([tuple(r) for r in notebooks.join_track_rhythm(spark, root).collect()])
+    same_rows(norm(got), norm(_arrays_as_tuples(m.join_track_rhythm())))

@@ -81,7 +81,8 @@ def explore_tab_bundle(
 ) -> DataFrame:
     """One explore interaction end to end, including both CSV downloads."""
     shared_dir(spark)
-    explored = expl.explore(songs_of(spark, root), params).checkpoint(eager=True)
+    songs = songs_of(spark, root).checkpoint(eager=True)
+    explored = expl.explore(songs, params).checkpoint(eager=True)
     results = explore_tab(explored)
     base = target or scratch_path(spark, "explore")
     write_csv(results["songs_csv"], f"{base}/songs")

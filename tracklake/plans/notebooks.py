@@ -36,8 +36,9 @@ def per_file_records(tables: TrackTables) -> DataFrame:
     """Row 0 of metadata, analysis and years per file, joined on the file.
 
     One row per file with metadata; analysis and year fields are NULL where
-    the file lacks them (``has_analysis`` tells which). ``key`` is the
-    cleaned song id used to join files of the same song.
+    the file lacks them (``has_analysis``, ``has_rhythm`` tell which). ``key``
+    is the cleaned song id used to join files of the same song. The rhythm
+    table contributes only its file names here (its arrays are not read).
     """
     meta = decoded(
         first_rows(tables.metadata),
@@ -48,9 +49,16 @@ def per_file_records(tables: TrackTables) -> DataFrame:
         ["source_file", "track_id", "duration", "tempo", "time_signature", "mode", "key"],
     ).withColumnRenamed("key", "music_key").withColumn("has_analysis", F.lit(True))
     years = first_rows(tables.years).select("source_file", "year")
-    rows = meta.join(audio, "source_file", "left").join(years, "source_file", "left")
-    return rows.dropDuplicates(["source_file"]).withColumn(
-        "has_analysis", F.coalesce("has_analysis", F.lit(False))
+    series = first_rows(tables.rhythm).select("source_file").distinct().withColumn("has_rhythm", F.lit(True))
+    rows = (
+        meta.join(audio, "source_file", "left")
+        .join(years, "source_file", "left")
+        .join(series, "source_file", "left")
+    )
+    return rows.dropDuplicates(["source_file"]).select(
+        *[c for c in rows.columns if c not in ("has_analysis", "has_rhythm")],
+        F.coalesce("has_analysis", F.lit(False)).alias("has_analysis"),
+        F.coalesce("has_rhythm", F.lit(False)).alias("has_rhythm"),
     )
 
 
@@ -68,25 +76,42 @@ def track_rows(per_file: DataFrame) -> DataFrame:
     return per_file.where(F.col("has_analysis"))
 
 
-def rhythm_rows(per_file: DataFrame, rhythm: DataFrame) -> DataFrame:
-    """Files with analysis and a rhythm row 0, with the three onset arrays."""
-    series = first_rows(rhythm).select("source_file", "bars_start", "beats_start", "tatums_start")
-    return (
-        track_rows(per_file)
-        .join(series, "source_file")
-        .select(
-            "source_file", "song_id", "key", "tempo", "time_signature", "mode",
-            F.col("music_key"), "bars_start", "beats_start", "tatums_start",
-        )
-    )
+def onset_series(rhythm: DataFrame) -> DataFrame:
+    """The three onset arrays of row 0 per file, as stored."""
+    return first_rows(rhythm).select("source_file", "bars_start", "beats_start", "tatums_start")
 
 
 def scan_rhythm(tables: TrackTables) -> DataFrame:
     """Tempo, meter, key and full onset series per file, arrays as stored."""
-    return rhythm_rows(per_file_records(tables), tables.rhythm).select(
-        "source_file", "song_id", "tempo", "time_signature", "mode",
-        F.col("music_key").alias("key"), "bars_start", "beats_start", "tatums_start",
+    meta = decoded(first_rows(tables.metadata), ["source_file", "song_id"])
+    audio = first_rows(tables.analysis).select("source_file", "tempo", "time_signature", "mode", "key")
+    per_file = meta.join(audio, "source_file").dropDuplicates(["source_file"])
+    return per_file.join(onset_series(tables.rhythm), "source_file").select(
+        "source_file", "song_id", "tempo", "time_signature", "mode", "key",
+        "bars_start", "beats_start", "tatums_start",
+    )
+
+
+def _track_rhythm_pairs(per_file: DataFrame) -> DataFrame:
+    """Matching (track row, rhythm row) pairs on the cleaned id, without arrays.
+
+    The arrays are attached afterwards by the rhythm row's file, so the bulk
+    of the bytes is shuffled once, by file, however the ids fan out.
+    """
+    tracks = track_rows(per_file).where(F.col("key").isNotNull()).select(
+        F.col("key").alias("song_id"), *TRACK_COLUMNS
     )
+    rhythm_files = track_rows(per_file).where(F.col("key").isNotNull() & F.col("has_rhythm")).select(
+        F.col("key").alias("song_id"),
+        F.col("source_file").alias("__rhythm_file"),
+        "tempo", "time_signature", "mode", F.col("music_key").alias("key"),
+    )
+    return tracks.join(rhythm_files, "song_id")
+
+
+def _with_series(pairs: DataFrame, rhythm: DataFrame) -> DataFrame:
+    series = onset_series(rhythm).withColumnRenamed("source_file", "__rhythm_file")
+    return pairs.join(series, "__rhythm_file")
 
 
 def join_track_rhythm(per_file: DataFrame, rhythm: DataFrame) -> DataFrame:
@@ -95,14 +120,9 @@ def join_track_rhythm(per_file: DataFrame, rhythm: DataFrame) -> DataFrame:
     An id held by t track rows and r rhythm rows gives t * r rows; blank ids
     are NULL keys and never match. Skewed ids are split by AQE's skew join.
     """
-    tracks = track_rows(per_file).where(F.col("key").isNotNull()).select(
-        F.col("key").alias("song_id"), *TRACK_COLUMNS
-    )
-    series = rhythm_rows(per_file, rhythm).where(F.col("key").isNotNull()).select(
-        F.col("key").alias("song_id"), "tempo", "bars_start", "beats_start", "time_signature",
-        "tatums_start", "mode", F.col("music_key").alias("key"),
+    return _with_series(_track_rhythm_pairs(per_file), rhythm).select(
+        "song_id", *TRACK_COLUMNS, *RHYTHM_COLUMNS
     )
-    return tracks.join(series, "song_id")
 
 
 def song_wide_table(per_file: DataFrame, rhythm: DataFrame) -> DataFrame:
@@ -113,8 +133,9 @@ def song_wide_table(per_file: DataFrame, rhythm: DataFrame) -> DataFrame:
     artists = per_file.where(F.col("key").isNotNull()).select(
         F.col("key").alias("song_id"), *ARTIST_COLUMNS[1:]
     )
-    return artists.join(join_track_rhythm(per_file, rhythm), "song_id").select(
-        "song_id", *ARTIST_COLUMNS[1:], *TRACK_COLUMNS, *[c for c in RHYTHM_COLUMNS]
+    triples = artists.join(_track_rhythm_pairs(per_file), "song_id")
+    return _with_series(triples, rhythm).select(
+        "song_id", *ARTIST_COLUMNS[1:], *TRACK_COLUMNS, *RHYTHM_COLUMNS
     )
 
 
