@@ -7,6 +7,15 @@ and a searchable, exportable catalog from it. Every operator is a lazy
 DataFrame -> DataFrame function; the caller owns the SparkSession.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from tracklake.errors import DatasetPathError, NoSongsError, UnsafeArchiveError
 
+# Functions that run on executors (file decoding, archive reading, stream
+# state) are shipped with the task by value, so executors need not have this
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["DatasetPathError", "NoSongsError", "UnsafeArchiveError"]

@@ -1,29 +1,48 @@
-"""Structured Streaming ingest: keep the songs table current as files land.
+"""Structured Streaming ingest: keep the songs table and its overview current.
 
 The source is a folder where listing batches (``path, length, modified_at,
-archive``) land as Parquet files; each new listing entry is joined to the
-decoded records of that file, cleaned as in :func:`scan_songs`, and fed to
-a stateful aggregation that keeps, per song id, the record with the
-smallest ``source_file``. ``min`` is idempotent and order-free, so late
-files (an old ``modified_at`` seen after newer ones) and files delivered
-twice give the same final table; no watermark drops anything.
-
-Each micro-batch's changed songs are appended to a changelog partitioned by
-batch id. A replayed batch (after a restart from the checkpoint) rewrites
-its own partition only, so the log stays exactly-once; the current table is
-the log deduplicated on read. The overview counts are recomputed from it
-after every batch and stored as a one-row table.
+archive``) land as Parquet files. Each new listing entry is joined to the
+decoded records of that file and cleaned as in :func:`scan_songs`. A
+stateful operator keyed by song id (``applyInPandasWithState``) holds the
+current record of each song, the one with the smallest ``source_file``.
+When a micro-batch improves it, the operator emits the old record with sign
+-1 and the new one with sign +1. Choosing the smallest file is idempotent and
+order-free, so late files (an old ``modified_at`` seen after newer ones) and
+files delivered twice give the same final table; no watermark drops anything.
+
+Each micro-batch then
+
+- appends its +1 records to a changelog partitioned by batch id; the current
+  songs table is the changelog deduplicated on read;
+- folds the signed records into a small state table (song totals, songs per
+  artist id, songs per year), so the overview is maintained from changes
+  only: the work per batch grows with the changes, the number of artists
+  and the number of years, never with the whole table.
+
+Both writes replace only the batch's own partition, so a batch replayed after
+a restart from the checkpoint leaves exactly one copy.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import (
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from tracklake.operators.dedup import keep_first
-from tracklake.plans.dashboard import overview
 from tracklake.plans.records import SONG_COLUMNS, song_rows
 from tracklake.sources.manifest import is_track_file
 from tracklake.sources.tables import TrackTables
@@ -37,7 +56,22 @@ LISTING_SCHEMA = StructType(
     ]
 )
 
-_BEST = "best"
+_DOUBLES = {"song_hotttnesss", "artist_familiarity", "artist_hotttnesss", "tempo", "duration", "loudness"}
+_INTS = {"year", "key", "mode", "time_signature"}
+
+
+def _type(name: str):
+    return DoubleType() if name in _DOUBLES else IntegerType() if name in _INTS else StringType()
+
+
+SONG_SCHEMA = StructType([StructField(c, _type(c)) for c in SONG_COLUMNS])
+STATE_SCHEMA = StructType([f for f in SONG_SCHEMA.fields if f.name != "song_id"])
+CHANGE_SCHEMA = StructType([*SONG_SCHEMA.fields, StructField("sign", IntegerType())])
+_STATE_FIELDS = [f.name for f in STATE_SCHEMA.fields]
+
+# Overview state: one row per (kind, name, year) with a count n.
+TOTALS = ("song_count", "songs_with_hotness", "songs_with_year", "songs_with_location")
+OVERVIEW_STATE_SCHEMA = "kind string, name string, year int, n long"
 
 
 def listing_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -48,32 +82,121 @@ def listing_stream(spark: SparkSession, landing: str, files_per_trigger: int | N
     return reader.parquet(landing)
 
 
-def best_song_per_id(listing: DataFrame, tables: TrackTables) -> DataFrame:
-    """Streaming plan: per song id, the smallest-file record seen so far."""
+def _native(v):
+    if v is None or (isinstance(v, float) and v != v):
+        return None
+    return v.item() if hasattr(v, "item") else v
+
+
+def _best_record(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the smallest-file record of one song id; emit -1/+1 on a change."""
+    rows = pd.concat(list(batches), ignore_index=True)
+    best = rows.loc[rows["source_file"].idxmin()]
+    old = state.get if state.exists else None
+    if old is not None and old[_STATE_FIELDS.index("source_file")] <= best["source_file"]:
+        return
+    new = tuple(_native(best[c]) for c in _STATE_FIELDS)
+    state.update(new)
+    song_id = key[0]
+    out = [(song_id, *new, 1)]
+    if old is not None:
+        out.append((song_id, *old, -1))
+    cols = ["song_id", *_STATE_FIELDS, "sign"]
+    frame = pd.DataFrame(out, columns=cols).astype(object)
+    yield frame[[f.name for f in CHANGE_SCHEMA.fields]]
+
+
+def song_changes(listing: DataFrame, tables: TrackTables) -> DataFrame:
+    """Streaming plan: signed record changes per song id."""
     new_files = listing.where(is_track_file("path")).select(F.col("path").alias("source_file"))
-    records = new_files.join(song_rows(tables), "source_file")
-    other = [c for c in SONG_COLUMNS if c not in ("song_id", "source_file")]
-    return records.groupBy("song_id").agg(F.min(F.struct("source_file", *other)).alias(_BEST))
+    records = new_files.join(song_rows(tables), "source_file").select(*SONG_COLUMNS)
+    return records.groupBy("song_id").applyInPandasWithState(
+        _best_record, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def fold_overview(previous: DataFrame, changes: DataFrame) -> DataFrame:
+    """Previous overview state plus the signed changes of one batch."""
+    sign = F.col("sign").cast("long")
+    totals = changes.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(name).alias("name"), (sign * cond.cast("long")).alias("n"))
+                    for name, cond in (
+                        ("song_count", F.lit(True)),
+                        ("songs_with_hotness", F.col("song_hotttnesss").isNotNull()),
+                        ("songs_with_year", F.col("year").isNotNull()),
+                        ("songs_with_location", F.col("artist_location").isNotNull()),
+                    )
+                ]
+            )
+        ).alias("t")
+    ).select(F.lit("total").alias("kind"), "t.name", F.lit(None).cast("int").alias("year"), "t.n")
+    artists = changes.where(F.col("artist_id").isNotNull()).select(
+        F.lit("artist").alias("kind"), F.col("artist_id").alias("name"), F.lit(None).cast("int").alias("year"), sign.alias("n")
+    )
+    years = changes.where(F.col("year").isNotNull()).select(
+        F.lit("year").alias("kind"), F.lit(None).cast("string").alias("name"), "year", sign.alias("n")
+    )
+    merged = previous.unionByName(totals).unionByName(artists).unionByName(years)
+    folded = merged.groupBy("kind", "name", "year").agg(F.sum("n").alias("n"))
+    return folded.where((F.col("kind") == "total") | (F.col("n") != 0))
+
+
+def overview_from_state(state: DataFrame) -> DataFrame:
+    """The overview row from the folded state."""
+    def total(name):
+        return F.coalesce(F.sum(F.when((F.col("kind") == "total") & (F.col("name") == name), F.col("n"))), F.lit(0))
+
+    live_year = F.when((F.col("kind") == "year") & (F.col("n") > 0), F.col("year"))
+    return state.agg(
+        total("song_count").alias("song_count"),
+        F.count_if((F.col("kind") == "artist") & (F.col("n") > 0)).alias("artist_count"),
+        total("songs_with_hotness").alias("songs_with_hotness"),
+        total("songs_with_year").alias("songs_with_year"),
+        total("songs_with_location").alias("songs_with_location"),
+        F.min(live_year).alias("min_year"),
+        F.max(live_year).alias("max_year"),
+    )
+
 
+def _previous_state(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
+    empty = spark.createDataFrame([], OVERVIEW_STATE_SCHEMA)
+    path = f"{store}/overview_state"
+    if not _exists(spark, path):
+        return empty
+    stored = spark.read.parquet(path)
+    last = stored.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return empty
+    return stored.where(F.col("batch_id") == last).drop("batch_id")
 
-def _flatten(best: DataFrame) -> DataFrame:
-    return best.select("song_id", f"{_BEST}.*").select(*SONG_COLUMNS)
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    (
+        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
 
 
 def _sink(store: str):
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        (
-            _flatten(changed)
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{store}/changelog")
-        )
-        current_overview_from(current_songs(spark, store)).write.mode("overwrite").parquet(
-            f"{store}/overview"
-        )
+    def write_batch(changes: DataFrame, batch_id: int) -> None:
+        spark = changes.sparkSession
+        changes = changes.checkpoint(eager=True)
+        _write_partition(changes.where(F.col("sign") == 1).select(*SONG_COLUMNS), f"{store}/changelog", batch_id)
+        state = fold_overview(_previous_state(spark, store, batch_id), changes).checkpoint(eager=True)
+        _write_partition(state, f"{store}/overview_state", batch_id)
+        _write_partition(overview_from_state(state), f"{store}/overview", batch_id)
 
     return write_batch
 
@@ -88,26 +211,23 @@ def start_song_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it stops once caught up."""
-    best = best_song_per_id(listing_stream(spark, landing, files_per_trigger), tables)
-    writer = (
-        best.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_sink(store))
-    )
+    changes = song_changes(listing_stream(spark, landing, files_per_trigger), tables)
+    writer = changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(_sink(store))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def current_songs(spark: SparkSession, store: str) -> DataFrame:
     """The songs table now: the changelog deduplicated by song id on read."""
-    log = spark.read.parquet(f"{store}/changelog").select(*SONG_COLUMNS)
+    log = spark.read.schema(SONG_SCHEMA).parquet(f"{store}/changelog").select(*SONG_COLUMNS)
     return keep_first(log, ["song_id"], ["source_file"])
 
 
-def current_overview_from(songs: DataFrame) -> DataFrame:
-    return overview(songs)
-
-
 def current_overview(spark: SparkSession, store: str) -> DataFrame:
     """The overview row stored after the latest micro-batch."""
-    return spark.read.parquet(f"{store}/overview")
+    stored = spark.read.parquet(f"{store}/overview")
+    last = stored.agg(F.max("batch_id")).scalar()
+    return stored.where(F.col("batch_id") == last).drop("batch_id").select(
+        "song_count", "artist_count", "songs_with_hotness", "songs_with_year", "songs_with_location",
+        "min_year", "max_year",
+    )
