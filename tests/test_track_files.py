@@ -214,3 +214,22 @@ def test_member_names():
     assert not is_safe_member("../x.h5")
     assert not is_safe_member("/x.h5")
     assert not is_safe_member("a/../../x.h5")
+
+
+def test_decode_dataset_then_query(spark, tmp_path):
+    from tracklake.errors import DatasetPathError
+    from tracklake.jobs import dashboard, ingest
+
+    root = str(tmp_path / "tracks")
+    write_dataset(root)
+    target = ingest.decode_dataset(spark, root, str(tmp_path / "decoded"), decoder=json_decoder)
+    over = dashboard.overview(spark, target).first()
+    assert over["song_count"] == 21 and over["artist_count"] == 3  # file 7 repeats SO0003
+    reasons = {os.path.basename(r["path"]): r["reason"] for r in ingest.unreadable_files(spark, target).collect()}
+    assert reasons == {"TRBAD1.h5": "no_metadata", "TRNOAN.h5": "no_analysis"}
+    assert ingest.ingest_song_files(spark, target).count() == 21
+    with pytest.raises(DatasetPathError):
+        ingest.decode_dataset(spark, str(tmp_path / "missing"), str(tmp_path / "x"), decoder=json_decoder)
+    os.makedirs(tmp_path / "empty")
+    with pytest.raises(DatasetPathError):
+        ingest.decode_dataset(spark, str(tmp_path / "empty"), str(tmp_path / "y"), decoder=json_decoder)

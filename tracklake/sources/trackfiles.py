@@ -110,13 +110,16 @@ def _arrow_type(t):
 
 
 def read_track_files(spark: SparkSession, root: str, glob: str = "*.h5") -> DataFrame:
-    """``path, length, content`` of every track file under ``root``."""
+    """``path, length, modified_at, content`` of every track file under ``root``.
+
+    Contents are read lazily by the tasks that decode them.
+    """
     return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
         .load(root)
-        .select("path", "length", "content")
+        .select("path", "length", F.col("modificationTime").alias("modified_at"), "content")
     )
 
 
@@ -177,7 +180,13 @@ def write_record_tables(
         else:
             spark.conf.set(conf, previous)
     paths = {}
-    for name, table in record_tables(decoded).items():
+    listing = files.select(
+        "path", "length",
+        (F.col("modified_at") if "modified_at" in files.columns else F.current_timestamp()).alias("modified_at"),
+        (F.col("archive") if "archive" in files.columns else F.lit(None).cast("string")).alias("archive"),
+    )
+    tables = {"track_files": listing, **record_tables(decoded)}
+    for name, table in tables.items():
         path = f"{target.rstrip('/')}/{name}.parquet"
         table.write.mode("overwrite").parquet(path)
         paths[name] = path
