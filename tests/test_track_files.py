@@ -42,7 +42,7 @@ def json_decoder(content: bytes) -> dict:
 
     return {
         "metadata": [fix(r) for r in doc["metadata"]],
-        "analysis": [fix(r) for r in doc.get("analysis", [])] if "analysis" in doc else _missing("analysis"),
+        "analysis": [fix(r) for r in doc.get("analysis", [])],
         "musicbrainz": [fix(r) for r in doc["musicbrainz"]] if "musicbrainz" in doc else None,
         "bars_start": doc.get("bars_start", []),
         "beats_start": doc.get("beats_start", []),
@@ -50,10 +50,6 @@ def json_decoder(content: bytes) -> dict:
     }
 
 
-def _missing(name):
-    raise KeyError(f"/{name}/songs")
-
-
 def meta(i, **over):
     rec = {f: 0 for f in METADATA_RECORD.fieldNames()}
     rec.update({
@@ -126,9 +122,9 @@ def decoded_root(spark, tmp_path_factory):
 def test_decode_writes_record_tables(spark, decoded_root):
     _, target = decoded_root
     errors = spark.read.parquet(f"{target}/decode_errors.parquet").collect()
-    assert sorted(os.path.basename(r["source_file"]) for r in errors) == ["TRBAD1.h5", "TRNOAN.h5"]
+    assert sorted(os.path.basename(r["source_file"]) for r in errors) == ["TRBAD1.h5"]
     meta_rows = spark.read.parquet(f"{target}/song_metadata.parquet")
-    assert meta_rows.count() == 20 + 1 + 2
+    assert meta_rows.count() == 20 + 1 + 1 + 2
     two = meta_rows.where("source_file like '%TRTWO.h5'").orderBy("row_index").collect()
     assert [r["row_index"] for r in two] == [0, 1]
 
@@ -196,7 +192,7 @@ def test_archives(spark, tmp_path, decoded_root):
     got = rows.select("path", "length").collect()
     assert len(got) == len(members) + 1  # the symlink is not a regular file
     decoded = decode_files(rows, json_decoder).where("error is null").count()
-    assert decoded == len(members) + 1 - 2
+    assert decoded == len(members) + 1 - 1
 
     for bad in (("../x.h5", b"{}"), ("/x.h5", b"{}")):
         p = str(tmp_path / f"bad{len(bad[0])}.tar")

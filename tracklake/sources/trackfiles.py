@@ -2,6 +2,8 @@
 
 Track files are HDF5 files with three record datasets (``/metadata/songs``,
 ``/analysis/songs``, optional ``/musicbrainz/songs``) and the rhythm series.
+A file without metadata fails to decode; one without analysis keeps its
+metadata records (so reports can say why it gives no song).
 This job reads the files' bytes with the ``binaryFile`` source and decodes
 them on the executors with ``mapInArrow``, one Arrow batch of a few files at
 a time, into one row per file holding every dataset. The four record tables
@@ -64,7 +66,7 @@ def h5py_decoder(content: bytes) -> dict:
     with h5py.File(io.BytesIO(content), "r") as handle:
         out = {
             "metadata": records(handle["/metadata/songs"]),
-            "analysis": records(handle["/analysis/songs"]),
+            "analysis": records(handle["/analysis/songs"]) if "/analysis/songs" in handle else [],
             "musicbrainz": records(handle["/musicbrainz/songs"]) if "/musicbrainz/songs" in handle else None,
         }
         for series in ("bars_start", "beats_start", "tatums_start"):
