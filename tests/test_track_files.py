@@ -7,6 +7,7 @@ listing, batching, schemas, cleaning and error handling are the real ones.
 
 from __future__ import annotations
 
+import importlib.util
 import io
 import json
 import os
@@ -14,7 +15,6 @@ import tarfile
 
 import pytest
 
-from tracklake.errors import UnsafeArchiveError
 from tracklake.plans.records import scan_songs, songs_table
 from tracklake.sources.archive import is_safe_member, scan_archives
 from tracklake.sources.tables import read_tables
@@ -152,13 +152,10 @@ def test_fail_mode_raises(spark, decoded_root):
 
 def test_default_decoder_needs_h5py(spark, decoded_root):
     root, _ = decoded_root
-    try:
-        import h5py  # noqa: F401
-    except ImportError:
-        with pytest.raises(Exception, match="h5py"):
-            decode_files(read_track_files(spark, root), h5py_decoder).collect()
-    else:
+    if importlib.util.find_spec("h5py") is not None:
         pytest.skip("h5py is installed; the real decoder is exercised elsewhere")
+    with pytest.raises(Exception, match="h5py"):
+        decode_files(read_track_files(spark, root), h5py_decoder).collect()
 
 
 def _tar(path, members, mode):
