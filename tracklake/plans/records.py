@@ -86,11 +86,8 @@ def analysis_records(tables: TrackTables) -> DataFrame:
     return decoded(first_rows(tables.analysis), ["source_file", *ANALYSIS_FIELDS])
 
 
-def song_rows(tables: TrackTables, listing: DataFrame | None = None) -> DataFrame:
-    """Cleaned 17-column song records, one per file plus re-run copies.
-
-    With ``listing`` (a DataFrame with ``path``), only listed files are read.
-    """
+def _song_parts(tables: TrackTables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Cleaned row-0 metadata, analysis and year columns, each keyed by file."""
     meta = first_rows(tables.metadata).select(
         "source_file",
         *[clean_text(c).alias(c) for c in _TEXT],
@@ -102,6 +99,15 @@ def song_rows(tables: TrackTables, listing: DataFrame | None = None) -> DataFram
         *[F.col(c).cast("int").alias(c) for c in _AUDIO_INTS],
     )
     years = first_rows(tables.years).select("source_file", clean_year("year").alias("year"))
+    return meta, audio, years
+
+
+def song_rows(tables: TrackTables, listing: DataFrame | None = None) -> DataFrame:
+    """Cleaned 17-column song records, one per file plus re-run copies.
+
+    With ``listing`` (a DataFrame with ``path``), only listed files are read.
+    """
+    meta, audio, years = _song_parts(tables)
     rows = meta.join(audio, "source_file")
     if listing is not None:
         rows = rows.join(listing.select(F.col("path").alias("source_file")), "source_file", "left_semi")
@@ -109,6 +115,19 @@ def song_rows(tables: TrackTables, listing: DataFrame | None = None) -> DataFram
     return rows.select(*SONG_COLUMNS)
 
 
+def song_rows_for(paths: DataFrame, tables: TrackTables) -> DataFrame:
+    """Cleaned song records of the files in ``paths`` (column ``source_file``).
+
+    The paths are joined to each record table in turn, with ``paths`` on the
+    left, so a small set of new files (a micro-batch, an increment) probes
+    the records instead of the records being joined with each other first.
+    This also works when ``paths`` is a stream.
+    """
+    meta, audio, years = _song_parts(tables)
+    rows = paths.select("source_file").join(meta, "source_file").join(audio, "source_file")
+    return rows.join(years, "source_file", "left").select(*SONG_COLUMNS)
+
+
 def scan_songs(tables: TrackTables, listing: DataFrame | None = None) -> DataFrame:
     """One cleaned record per readable track file, before song deduplication."""
     return song_rows(tables, listing).dropDuplicates(["source_file"])

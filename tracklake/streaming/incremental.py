@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.plans.records import SONG_COLUMNS, dedup_songs, song_rows
+from tracklake.plans.records import SONG_COLUMNS, dedup_songs, song_rows_for
 from tracklake.sources.manifest import is_track_file
 from tracklake.sources.tables import TrackTables
 
@@ -77,7 +77,7 @@ def ingest_increment(
         listed = listed.join(done, "path", "left_anti")
     new = listed.checkpoint(eager=True)
 
-    candidates = song_rows(tables, listing=new.where(is_track_file("path")))
+    candidates = song_rows_for(new.where(is_track_file("path")).select(F.col("path").alias("source_file")), tables)
     merged = dedup_songs(stored_songs(spark, store).unionByName(candidates))
     merged.write.mode("overwrite").parquet(f"{store}/songs/run={run}")
     new.write.mode("overwrite").parquet(f"{store}/processed/run={run}")

@@ -43,7 +43,7 @@ from pyspark.sql.types import (
 )
 
 from tracklake.operators.dedup import keep_first
-from tracklake.plans.records import SONG_COLUMNS, song_rows
+from tracklake.plans.records import SONG_COLUMNS, song_rows_for
 from tracklake.sources.manifest import is_track_file
 from tracklake.sources.tables import TrackTables
 
@@ -109,7 +109,7 @@ def _best_record(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
 def song_changes(listing: DataFrame, tables: TrackTables) -> DataFrame:
     """Streaming plan: signed record changes per song id."""
     new_files = listing.where(is_track_file("path")).select(F.col("path").alias("source_file"))
-    records = new_files.join(song_rows(tables), "source_file").select(*SONG_COLUMNS)
+    records = song_rows_for(new_files, tables)
     return records.groupBy("song_id").applyInPandasWithState(
         _best_record, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
