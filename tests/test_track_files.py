@@ -226,3 +226,33 @@ def test_decode_dataset_then_query(spark, tmp_path):
     os.makedirs(tmp_path / "empty")
     with pytest.raises(DatasetPathError):
         ingest.decode_dataset(spark, str(tmp_path / "empty"), str(tmp_path / "y"), decoder=json_decoder)
+
+
+def test_file_stream_equals_batch_ingest(spark, tmp_path):
+    import shutil
+
+    from tracklake.jobs import dashboard, ingest
+    from tracklake.streaming import current_overview, current_songs, start_file_stream
+
+    source = str(tmp_path / "source")
+    write_dataset(source)
+    files = sorted(os.path.join(dp, f) for dp, _, fs in os.walk(source) for f in fs)
+    landing = tmp_path / "landing"
+    store, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
+
+    def land(batch):
+        for f in batch:
+            dest = landing / os.path.relpath(f, source)
+            dest.parent.mkdir(parents=True, exist_ok=True)
+            shutil.copyfile(f, dest)
+
+    land(files[: len(files) // 2])
+    start_file_stream(spark, str(landing), store, ckpt, decoder=json_decoder, files_per_trigger=4).awaitTermination()
+    land(files[len(files) // 2:])
+    start_file_stream(spark, str(landing), store, ckpt, decoder=json_decoder, files_per_trigger=4).awaitTermination()
+
+    decoded = ingest.decode_dataset(spark, source, str(tmp_path / "decoded"), decoder=json_decoder)
+    want = dashboard.songs(spark, decoded)
+    strip = lambda df: sorted((tuple(r)[:-1] + (os.path.basename(r["source_file"]),) for r in df.collect()), key=str)
+    assert strip(current_songs(spark, store)) == strip(want)
+    assert current_overview(spark, store).first().asDict() == dashboard.overview(spark, decoded).first().asDict()

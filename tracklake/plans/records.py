@@ -186,3 +186,23 @@ songs AS (
     ) WHERE rn = 1
 )
 """
+
+
+def song_rows_from_decoded(decoded: DataFrame) -> DataFrame:
+    """Cleaned song records straight from decoded files (one row per file).
+
+    ``decoded`` has the layout of :func:`tracklake.sources.trackfiles.decode_files`:
+    arrays of metadata, analysis and musicbrainz records. Row 0 of each is
+    used; files without metadata or analysis give nothing.
+    """
+    m, a = F.col("metadata")[0], F.col("analysis")[0]
+    year = F.when(F.size("musicbrainz") > 0, F.col("musicbrainz")[0]["year"])
+    rows = decoded.where((F.size("metadata") > 0) & (F.size("analysis") > 0))
+    return rows.select(
+        *[clean_text(m[c]).alias(c) for c in _TEXT],
+        *[clean_number(m[c]).alias(c) for c in _META_NUMBERS],
+        clean_year(year).alias("year"),
+        *[clean_number(a[c]).alias(c) for c in _AUDIO_NUMBERS],
+        *[a[c].cast("int").alias(c) for c in _AUDIO_INTS],
+        "source_file",
+    ).select(*SONG_COLUMNS)

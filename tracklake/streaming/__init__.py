@@ -5,6 +5,7 @@ from tracklake.streaming.songs_stream import (
     LISTING_SCHEMA,
     current_overview,
     current_songs,
+    start_file_stream,
     start_song_stream,
 )
 
@@ -15,6 +16,7 @@ __all__ = [
     "current_songs",
     "ingest_increment",
     "replay_ingest",
+    "start_file_stream",
     "start_song_stream",
     "stored_songs",
 ]

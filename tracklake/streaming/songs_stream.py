@@ -1,8 +1,11 @@
 """Structured Streaming ingest: keep the songs table and its overview current.
 
-The source is a folder where listing batches (``path, length, modified_at,
-archive``) land as Parquet files. Each new listing entry is joined to the
-decoded records of that file and cleaned as in :func:`scan_songs`. A
+Two sources feed the same stateful step. :func:`start_file_stream` reads
+track files as they land in a folder and decodes only the new ones;
+:func:`start_song_stream` reads listing batches (``path, length,
+modified_at, archive``) landing as Parquet files and joins each new entry
+to the already decoded records of that file. Records are cleaned as in
+:func:`scan_songs`. A
 stateful operator keyed by song id (``applyInPandasWithState``) holds the
 current record of each song, the one with the smallest ``source_file``.
 When a micro-batch improves it, the operator emits the old record with sign
@@ -33,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
+    BinaryType,
     DoubleType,
     IntegerType,
     LongType,
@@ -43,7 +47,8 @@ from pyspark.sql.types import (
 )
 
 from tracklake.operators.dedup import keep_first
-from tracklake.plans.records import SONG_COLUMNS, song_rows_for
+from tracklake.plans.records import SONG_COLUMNS, song_rows_for, song_rows_from_decoded
+from tracklake.sources.trackfiles import decode_files
 from tracklake.sources.manifest import is_track_file
 from tracklake.sources.tables import TrackTables
 
@@ -56,6 +61,15 @@ LISTING_SCHEMA = StructType(
     ]
 )
 
+BINARY_FILE_SCHEMA = StructType(
+    [
+        StructField("path", StringType()),
+        StructField("modificationTime", TimestampType()),
+        StructField("length", LongType()),
+        StructField("content", BinaryType()),
+    ]
+)
+
 _DOUBLES = {"song_hotttnesss", "artist_familiarity", "artist_hotttnesss", "tempo", "duration", "loudness"}
 _INTS = {"year", "key", "mode", "time_signature"}
 
@@ -115,6 +129,27 @@ def song_changes(listing: DataFrame, tables: TrackTables) -> DataFrame:
     )
 
 
+def file_stream(spark: SparkSession, dataset_dir: str, glob: str = "*.h5", files_per_trigger: int | None = None) -> DataFrame:
+    """Track files as they land under ``dataset_dir``, bytes included."""
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+    )
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.load(dataset_dir)
+
+
+def decoded_song_changes(files: DataFrame, decoder) -> DataFrame:
+    """Streaming plan from file bytes: decode, clean row 0, keep the best per id."""
+    records = song_rows_from_decoded(decode_files(files, decoder))
+    return records.groupBy("song_id").applyInPandasWithState(
+        _best_record, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
 def fold_overview(previous: DataFrame, changes: DataFrame) -> DataFrame:
     """Previous overview state plus the signed changes of one batch."""
     sign = F.col("sign").cast("long")
@@ -201,6 +236,32 @@ def _sink(store: str):
     return write_batch
 
 
+def _start(changes: DataFrame, store: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(_sink(store))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def start_file_stream(
+    spark: SparkSession,
+    dataset_dir: str,
+    store: str,
+    checkpoint: str,
+    decoder=None,
+    files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Ingest track files as they land in a folder; each batch decodes only new files.
+
+    Files that fail to decode give no song and are not retried. The store
+    layout and the results are those of :func:`start_song_stream`.
+    """
+    from tracklake.sources.trackfiles import h5py_decoder
+
+    files = file_stream(spark, dataset_dir, files_per_trigger=files_per_trigger)
+    return _start(decoded_song_changes(files, decoder or h5py_decoder), store, checkpoint, available_now)
+
+
 def start_song_stream(
     spark: SparkSession,
     landing: str,
@@ -212,9 +273,7 @@ def start_song_stream(
 ) -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it stops once caught up."""
     changes = song_changes(listing_stream(spark, landing, files_per_trigger), tables)
-    writer = changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(_sink(store))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(changes, store, checkpoint, available_now)
 
 
 def current_songs(spark: SparkSession, store: str) -> DataFrame:
