@@ -7,12 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tracklake.plans import dashboard as plan
 from tracklake.plans.records import songs_table
 from tracklake.sources.tables import read_tables
+from tracklake.sources.workspace import shared_dir
 
 
 def songs(spark: SparkSession, root: str) -> DataFrame:
     return songs_table(read_tables(spark, root))
 
 
+def shared_songs(spark: SparkSession, root: str) -> DataFrame:
+    """The songs table written once as a reliable checkpoint.
+
+    For queries that read songs in more than one branch (a ranking and its
+    samples, a filter and its default bounds, exact medians), so the ingest
+    runs once instead of once per branch.
+    """
+    shared_dir(spark)
+    return songs(spark, root).checkpoint(eager=True)
+
+
 def overview(spark: SparkSession, root: str) -> DataFrame:
     return plan.overview(songs(spark, root))
 
@@ -26,11 +38,11 @@ def audio_overview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audio_overview_exact(spark: SparkSession, root: str) -> DataFrame:
-    return plan.audio_overview(songs(spark, root), exact=True)
+    return plan.audio_overview(shared_songs(spark, root), exact=True)
 
 
 def top_artists(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    return plan.top_artists(songs(spark, root), k)
+    return plan.top_artists(shared_songs(spark, root), k)
 
 
 def yearly_peak(spark: SparkSession, root: str) -> DataFrame:

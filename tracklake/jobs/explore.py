@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklake.jobs.dashboard import songs
+from tracklake.jobs.dashboard import shared_songs, songs
 from tracklake.plans import explore as plan
 from tracklake.plans.explore import ExploreParams
 
@@ -22,7 +22,7 @@ def year_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_year_range(spark: SparkSession, root: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
-    catalog = plan.format_catalog(songs(spark, root))
+    catalog = plan.format_catalog(shared_songs(spark, root) if lo is None or hi is None else songs(spark, root))
     return plan.filter_year_range(catalog, lo, hi).select(*plan.FILTER_VIEW_COLUMNS)
 
 
@@ -41,7 +41,9 @@ def search_catalog_plain(spark: SparkSession, root: str, term: str = "") -> Data
 
 
 def explored(spark: SparkSession, root: str, params: ExploreParams = ExploreParams()) -> DataFrame:
-    return plan.explore(songs(spark, root), params)
+    """The explored selection over songs stored once (the filter's default
+    year bounds and the results read them in several branches)."""
+    return plan.explore(shared_songs(spark, root), params)
 
 
 def explore_catalog(spark: SparkSession, root: str, params: ExploreParams = ExploreParams()) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklake.operators.topk import top_k
+
 
 def top_groups(
     df: DataFrame,
@@ -63,4 +65,5 @@ def rank_with_samples(
     out = ranked.join(F.broadcast(samples), group, "left").withColumn(
         sample_name, F.coalesce(F.col(sample_name), F.lit(""))
     )
-    return out.orderBy(*order_by)
+    # At most k rows: a top-k puts them in order without a range-partitioned sort.
+    return top_k(out, order_by, k)
