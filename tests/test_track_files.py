@@ -256,3 +256,25 @@ def test_file_stream_equals_batch_ingest(spark, tmp_path):
     strip = lambda df: sorted((tuple(r)[:-1] + (os.path.basename(r["source_file"]),) for r in df.collect()), key=str)
     assert strip(current_songs(spark, store)) == strip(want)
     assert current_overview(spark, store).first().asDict() == dashboard.overview(spark, decoded).first().asDict()
+
+
+def test_decode_archives_and_dashboard(spark, tmp_path):
+    from tracklake.errors import DatasetPathError
+    from tracklake.jobs import bundles, ingest
+
+    root = str(tmp_path / "tracks")
+    write_dataset(root)
+    files = sorted(os.path.join(dp, f) for dp, _, fs in os.walk(root) for f in fs if f.endswith(".h5"))
+    members = [(os.path.relpath(p, root), open(p, "rb").read()) for p in files]
+    packed = tmp_path / "packed"
+    packed.mkdir()
+    _tar(str(packed / "one.tar.gz"), members[:10], "w:gz")
+    _tar(str(packed / "two.tgz"), members[10:], "w:gz")
+    target = ingest.decode_archives(spark, str(packed), str(tmp_path / "decoded"), decoder=json_decoder)
+    results = bundles.collect_dashboard(spark, target)
+    assert results["overview"].first()["song_count"] == 21
+    assert results["footprint"].first()["file_count"] == len(members)
+    assert 0.0 <= results["location_coverage"].first()[0] <= 1.0
+    (tmp_path / "none").mkdir()
+    with pytest.raises(DatasetPathError):
+        ingest.decode_archives(spark, str(tmp_path / "none"), str(tmp_path / "z"), decoder=json_decoder)

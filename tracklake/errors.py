@@ -9,5 +9,5 @@ class NoSongsError(RuntimeError):
     """Ingest produced an empty songs table."""
 
 
-class UnsafeArchiveError(ValueError):
+class UnsafeArchiveError(DatasetPathError):
     """An archive is empty or has a member that would escape its root."""

@@ -44,6 +44,25 @@ def dashboard(songs: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def collect_dashboard(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Every dashboard result over one stored songs table, as lazy frames.
+
+    Besides the fourteen results it holds the location coverage and the
+    dataset footprint (one-row frames). Raises NoSongsError on no songs.
+    """
+    from tracklake.sources.manifest import dataset_footprint, file_manifest
+    from tracklake.sources.tables import read_tables
+
+    shared_dir(spark)
+    songs = songs_of(spark, root).checkpoint(eager=True)
+    if songs.isEmpty():
+        raise NoSongsError(f"no songs could be read from {root}")
+    results = dashboard(songs)
+    results["location_coverage"] = dash.location_coverage(results["overview"])
+    results["footprint"] = dataset_footprint(file_manifest(read_tables(spark, root).files))
+    return results
+
+
 def row_counts(results: dict[str, DataFrame]) -> DataFrame:
     """One row per result: its name and row count (one job for all)."""
     counts = [df.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("result"), "row_count")

@@ -91,7 +91,8 @@ def scan_archives(spark: SparkSession, archives: DataFrame, glob: str = "*.h5",
     same decode job. Members are repartitioned so decoding is not bound to
     one task per archive.
     """
-    members = archives.select("path").repartition(archives.sparkSession.sparkContext.defaultParallelism).mapInArrow(_members(glob), MEMBERS)
+    spread = archives.select("path").repartition(spark.sparkContext.defaultParallelism)
+    members = spread.mapInArrow(_members(glob), MEMBERS)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return members.repartition(n)
 
