@@ -10,33 +10,40 @@ from tracklake.plans.explore import ExploreParams
 
 
 def format_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The display catalog: filled text, rounded numbers, minutes and labels."""
     return plan.format_catalog(songs(spark, root))
 
 
 def sorted_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The whole catalog, most popular first, then by year."""
     return plan.sorted_catalog(songs(spark, root))
 
 
 def year_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest and latest known year of the catalog."""
     return plan.year_bounds(plan.format_catalog(songs(spark, root)))
 
 
 def filter_year_range(spark: SparkSession, root: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    """Catalog rows within a year range (default: the catalog's bounds)."""
     catalog = plan.format_catalog(shared_songs(spark, root) if lo is None or hi is None else songs(spark, root))
     return plan.filter_year_range(catalog, lo, hi).select(*plan.FILTER_VIEW_COLUMNS)
 
 
 def filter_min_score(spark: SparkSession, root: str, floor: float = 0.0) -> DataFrame:
+    """Catalog rows whose displayed score reaches a floor."""
     catalog = plan.format_catalog(songs(spark, root))
     return plan.filter_min_score(catalog, floor).select(*plan.FILTER_VIEW_COLUMNS)
 
 
 def search_catalog(spark: SparkSession, root: str, term: str = "", regex: bool = True) -> DataFrame:
+    """Catalog rows whose artist or title matches a case-insensitive regex."""
     catalog = plan.format_catalog(songs(spark, root))
     return plan.search_catalog(catalog, term, regex).select(*plan.FILTER_VIEW_COLUMNS)
 
 
 def search_catalog_plain(spark: SparkSession, root: str, term: str = "") -> DataFrame:
+    """Catalog rows whose artist or title contains a term literally."""
     return search_catalog(spark, root, term, regex=False)
 
 
@@ -47,24 +54,30 @@ def explored(spark: SparkSession, root: str, params: ExploreParams = ExplorePara
 
 
 def explore_catalog(spark: SparkSession, root: str, params: ExploreParams = ExploreParams()) -> DataFrame:
+    """The catalog filtered by year range, score floor and search term."""
     return plan.public(explored(spark, root, params)).select(*plan.CATALOG_COLUMNS)
 
 
 def explore_summary(spark: SparkSession, root: str, params: ExploreParams = ExploreParams()) -> DataFrame:
+    """Visible songs, distinct artists and mean displayed score of a selection."""
     return plan.explore_summary(explored(spark, root, params))
 
 
 def explore_artists(spark: SparkSession, root: str, params: ExploreParams = ExploreParams()) -> DataFrame:
+    """Top artists of a selection by highest displayed score."""
     return plan.explore_artists(explored(spark, root, params))
 
 
 def explore_yearly_peak(spark: SparkSession, root: str, params: ExploreParams = ExploreParams()) -> DataFrame:
+    """Highest displayed score per year within a selection."""
     return plan.explore_yearly_peak(explored(spark, root, params))
 
 
 def explore_top_songs(spark: SparkSession, root: str, params: ExploreParams = ExploreParams()) -> DataFrame:
+    """The best-scoring songs of a selection, with tempo and duration."""
     return plan.explore_top_songs(explored(spark, root, params))
 
 
 def explore_page(spark: SparkSession, root: str, params: ExploreParams = ExploreParams()) -> DataFrame:
+    """The first rows of a selection in catalog order."""
     return plan.explore_page(explored(spark, root, params))

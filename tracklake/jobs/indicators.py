@@ -21,6 +21,7 @@ def read_sheet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def indicator_units_row(spark: SparkSession, root: str) -> DataFrame:
+    """The row of the indicator sheet holding units instead of values."""
     return plan.units_rows(read_tables(spark, root).indicators)
 
 
@@ -37,6 +38,7 @@ def clean_sheet(spark: SparkSession, sheet: DataFrame, target: str) -> DataFrame
 
 
 def clean_indicator_csv(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The indicator sheet cleaned to complete rows, written as one CSV file."""
     return clean_sheet(spark, read_tables(spark, root).indicators, target or scratch_path(spark, "indicators-csv"))
 
 
