@@ -188,3 +188,11 @@ def test_rhythm_tables(spark, root, models):
     same_rows(norm(got), norm(_arrays_as_tuples(m.scan_rhythm())))
     got = _arrays_as_tuples([tuple(r) for r in notebooks.join_track_rhythm(spark, root).collect()])
     same_rows(norm(got), norm(_arrays_as_tuples(m.join_track_rhythm())))
+
+
+def test_artist_title_ranks(spark, root, models):
+    m = model_for(models, root)
+    want = [(a, s, i + 1, t) for a, s, titles in m.artist_ranking() for i, t in enumerate(titles)]
+    got = [(r["artist_name"], r["max_song_hotttnesss"], r["title_rank"], r["title"])
+           for r in notebooks.artist_title_ranks(spark, root).collect()]
+    same_rows(norm(got), norm(want))

@@ -94,6 +94,11 @@ def artist_ranking_job(spark: SparkSession, root: str) -> DataFrame:
     return plan.artist_ranking(metadata_records(read_tables(spark, root)))
 
 
+def artist_title_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """The artist ranking in long form, one row per (artist, title), rank 1 best."""
+    return plan.artist_title_ranks(metadata_records(read_tables(spark, root)))
+
+
 def distinct_genres(spark: SparkSession, root: str) -> DataFrame:
     """Distinct raw genre values."""
     return plan.distinct_genres(read_tables(spark, root).metadata)

@@ -34,20 +34,24 @@ def row_index(
     ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
     ordered = ordered.checkpoint(eager=True)
 
-    mid, bucket, pos = "__row_id", "__bucket", "__position"
+    mid, bucket, pos = "__row_index_id", "__row_index_bucket", "__row_index_pos"
+    if name in (mid, bucket, pos, "__row_index_offset", "__row_index_size"):
+        raise ValueError(f"row_index cannot name its output {name!r}")
     tagged = (
         ordered.withColumn(mid, F.monotonically_increasing_id())
         .withColumn(bucket, F.shiftright(F.col(mid), _POSITION_BITS))
         .withColumn(pos, F.col(mid).bitwiseAND((1 << _POSITION_BITS) - 1))
         .drop(mid)
     )
-    sizes = tagged.groupBy(bucket).agg(F.count("*").alias("__size"))
+    sizes = tagged.groupBy(bucket).agg(F.count("*").alias("__row_index_size"))
     before = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(bucket, F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))
+    offsets = sizes.select(
+        bucket, F.coalesce(F.sum("__row_index_size").over(before), F.lit(0)).alias("__row_index_offset")
+    )
     indexed = tagged.join(F.broadcast(offsets), bucket).withColumn(
-        name, (F.col("__offset") + F.col(pos)).cast("bigint")
+        name, (F.col("__row_index_offset") + F.col(pos)).cast("bigint")
     )
-    return indexed.drop(bucket, pos, "__offset")
+    return indexed.drop(bucket, pos, "__row_index_offset")
 
 
 def zip_by_position(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.cleaning import clean_number, decode_text, join_key
 from tracklake.operators.dedup import keep_first
+from tracklake.operators.position import row_index
 from tracklake.operators.topk import top_k
 from tracklake.plans.records import METADATA_FIELDS, decoded, first_rows, metadata_records
 from tracklake.sources.tables import TrackTables
@@ -196,9 +197,7 @@ def artist_ranking(records: DataFrame) -> DataFrame:
     descending, then title; the list is as long as the artist's catalogue.
     Artists come by ``max_song_hotttnesss`` descending, then name.
     """
-    scored = dedup_titles(records.withColumn("song_hotttnesss", clean_number("song_hotttnesss"))).where(
-        F.col("song_hotttnesss").isNotNull()
-    )
+    scored = scored_titles(records)
     entry = F.struct((-F.col("song_hotttnesss")).alias("neg_score"), F.col("title").alias("title"))
     ranked = scored.groupBy("artist_name").agg(
         F.max("song_hotttnesss").alias("max_song_hotttnesss"),
@@ -211,6 +210,36 @@ def artist_ranking(records: DataFrame) -> DataFrame:
     ).orderBy(F.desc("max_song_hotttnesss"), F.asc("artist_name"))
 
 
+def scored_titles(records: DataFrame) -> DataFrame:
+    """Title-deduplicated records with a score (NaN counts as missing)."""
+    cleaned = records.withColumn("song_hotttnesss", clean_number("song_hotttnesss"))
+    return dedup_titles(cleaned).where(F.col("song_hotttnesss").isNotNull())
+
+
+def artist_title_ranks(records: DataFrame) -> DataFrame:
+    """The artist ranking in long form: one row per (artist, title).
+
+    ``title_rank`` is 1 for an artist's best-scoring title (ties by title),
+    and every row carries the artist's ``max_song_hotttnesss``. The ranks
+    come from one range-partitioned sort by (artist, score desc, title) and
+    each artist's first position, so an artist holding a large share of all
+    titles is spread over many tasks instead of being sorted in one.
+    """
+    scored = scored_titles(records).select("artist_name", "title", "song_hotttnesss")
+    order = [F.asc("artist_name"), F.desc("song_hotttnesss"), F.asc("title")]
+    placed = row_index(scored, order, name="__title_position")
+    firsts = placed.groupBy("artist_name").agg(
+        F.min("__title_position").alias("__first"), F.max("song_hotttnesss").alias("max_song_hotttnesss")
+    )
+    return placed.join(firsts, "artist_name").select(
+        "artist_name",
+        "max_song_hotttnesss",
+        (F.col("__title_position") - F.col("__first") + 1).alias("title_rank"),
+        "title",
+        "song_hotttnesss",
+    )
+
+
 def distinct_genres(metadata: DataFrame) -> DataFrame:
     """Distinct decoded genre values; '' and case or spacing variants count."""
     return metadata.select(decode_text("genre").alias("genre")).distinct()
