@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow.parquet as pq
 
 KEYS = ["C", "C#/Db", "D", "D#/Eb", "E", "F", "F#/Gb", "G", "G#/Ab", "A", "A#/Bb", "B"]
-STRIP = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 
 
 def dec(b):
@@ -264,7 +263,7 @@ class Model:
     def dedup_titles(self):
         best = {}
         for f in sorted(self.meta0):
-            m = self.metadata_records()[f] if False else {k: dec(v) for k, v in self.meta0[f].items()}
+            m = {k: dec(v) for k, v in self.meta0[f].items()}
             best.setdefault(m["title"], m)
         return best
 

@@ -25,18 +25,15 @@ from pyspark.sql import functions as F
 from tracklake.plans.records import SONG_COLUMNS, dedup_songs, song_rows_for
 from tracklake.sources.manifest import is_track_file
 from tracklake.sources.tables import TrackTables
+from tracklake.sources.workspace import path_exists
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def committed_runs(spark: SparkSession, store: str) -> DataFrame:
     """One row per committed run: run, cutoff, new_files."""
     path = f"{store}/commits"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "run long, cutoff timestamp, new_files long")
     return spark.read.parquet(path)
 

@@ -51,6 +51,7 @@ from tracklake.plans.records import SONG_COLUMNS, song_rows_for, song_rows_from_
 from tracklake.sources.trackfiles import decode_files
 from tracklake.sources.manifest import is_track_file
 from tracklake.sources.tables import TrackTables
+from tracklake.sources.workspace import path_exists
 
 LISTING_SCHEMA = StructType(
     [
@@ -199,7 +200,7 @@ def overview_from_state(state: DataFrame) -> DataFrame:
 def _previous_state(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
     empty = spark.createDataFrame([], OVERVIEW_STATE_SCHEMA)
     path = f"{store}/overview_state"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return empty
     stored = spark.read.parquet(path)
     last = stored.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
@@ -208,10 +209,6 @@ def _previous_state(spark: SparkSession, store: str, batch_id: int) -> DataFrame
     return stored.where(F.col("batch_id") == last).drop("batch_id")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
