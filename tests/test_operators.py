@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -180,3 +181,28 @@ def test_filter_valid(spark):
     assert filter_valid(df, present=["a"], positive=["b"], any_of=["c"]).count() == 1
     assert filter_valid(df).count() == 4
     assert drop_index_column(spark.createDataFrame([(0, 1)], "_c0 int, x int")).columns == ["x"]
+
+
+def test_rankings_with_a_hot_artist(spark):
+    # one artist holds a third of the rows, each under its own title
+    rows = []
+    for i in range(3000):
+        artist = "Hot" if i % 3 == 0 else f"A{i % 50}"
+        rows.append({"song_id": f"S{i}", "artist_name": artist, "title": f"t{i:05d}",
+                     "song_hotttnesss": (i % 997) / 997, "source_file": f"f{i:05d}"})
+    df = song(spark, rows).repartition(8)
+    got = {r["artist_name"]: r for r in dashboard.top_artists(df, k=51).collect()}
+    hot = [r for r in rows if r["artist_name"] == "Hot"]
+    assert got["Hot"]["track_count"] == len(hot)
+    assert got["Hot"]["sample_titles"] == ", ".join(sorted(r["title"] for r in hot)[:5])
+    assert got["Hot"]["peak_song_hotttnesss"] == float(np.round(max(r["song_hotttnesss"] for r in hot), 3))
+
+
+def test_duplicates_of_a_hot_song(spark):
+    from tracklake.plans.quality import duplicate_song_files
+
+    rows = [{"song_id": "HOT" if i % 3 == 0 else f"S{i}", "source_file": f"f{i:05d}"} for i in range(3000)]
+    out = duplicate_song_files(song(spark, rows).repartition(8)).collect()
+    assert len(out) == 1
+    assert out[0]["file_count"] == 1000 and out[0]["kept_file"] == "f00000"
+    assert list(out[0]["files"]) == sorted(r["source_file"] for r in rows if r["song_id"] == "HOT")
