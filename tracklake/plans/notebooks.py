@@ -275,3 +275,6 @@ METADATA_SHAPE_SQL = """
 SELECT count(DISTINCT source_file)::BIGINT AS row_count, 20::INTEGER AS column_count
 FROM song_metadata WHERE row_index = 0
 """
+
+# DuckDB SQL for the distinct raw genres.
+DISTINCT_GENRES_SQL = "SELECT DISTINCT decode(genre) AS genre FROM song_metadata"

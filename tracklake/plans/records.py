@@ -206,3 +206,9 @@ def song_rows_from_decoded(decoded: DataFrame) -> DataFrame:
         *[a[c].cast("int").alias(c) for c in _AUDIO_INTS],
         "source_file",
     ).select(*SONG_COLUMNS)
+
+
+# DuckDB SQL for the row-0 analysis records (its two text fields are decoded).
+SCAN_ANALYSIS_SQL = "SELECT source_file, " + ", ".join(
+    f"decode({c}) AS {c}" if c in ("audio_md5", "track_id") else c for c in ANALYSIS_FIELDS
+) + " FROM song_analysis WHERE row_index = 0"
