@@ -34,3 +34,23 @@ def test_scans_prune_columns_and_push_filters(spark, root):
 def test_song_dedup_limits_rows_before_the_shuffle(spark, root):
     text = plan_text(dashboard.overview(spark, root))
     assert "WindowGroupLimit" in text
+
+
+def test_rhythm_arrays_are_shuffled_once(spark, root):
+    """Planned as at scale (no broadcast joins), only one exchange carries the arrays."""
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for df in (notebooks.join_track_rhythm(spark, root), notebooks.song_wide_table(spark, root)):
+            lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+            exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+            carrying = 0
+            for i in exchanges:
+                below = "\n".join(lines[i + 1:i + 4])
+                if "bars_start" in below:
+                    carrying += 1
+            assert carrying == 1
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
