@@ -7,6 +7,8 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from tracklake.functions import clean_text, round_half_even
 from tracklake.jobs import dashboard
 from tracklake.plans import dashboard as dplan
@@ -49,3 +51,33 @@ def test_results_do_not_depend_on_partitioning(spark, root):
         shuffled = songs.repartition(parts)
         for plan in (dplan.top_artists, dplan.top_songs, dplan.audio_scatter, dplan.yearly_peak):
             assert [tuple(r) for r in plan(shuffled).collect()] == [tuple(r) for r in plan(songs).collect()]
+
+
+EXPLORE_TERMS = ["", " ", "a", "e ", "the", "Unknown", "o.", "ar+", "[ae]n", "x|y", "ö"]
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    lo=st.one_of(st.none(), st.integers(1950, 2012)),
+    span=st.integers(0, 40),
+    floor=st.sampled_from([0.0, 0.05, 0.3, 0.5, 0.9]),
+    term=st.sampled_from(EXPLORE_TERMS),
+    regex=st.booleans(),
+)
+def test_explore_matches_model(spark, lo, span, floor, term, regex):
+    import os
+
+    from tests.model import Model
+    from tracklake.plans import explore as eplan
+    from tracklake.plans.explore import ExploreParams
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    cache = test_explore_matches_model.__dict__.setdefault("cache", {})
+    if "songs" not in cache:
+        cache["songs"] = songs_table(read_tables(spark, root)).checkpoint()
+        cache["model"] = Model(root)
+    hi = None if lo is None else lo + span
+    params = ExploreParams(lo=lo, hi=hi, floor=floor, term=term, regex=regex)
+    got = sorted(r["_f"] for r in eplan.explore(cache["songs"], params).select(F.col("__source_file").alias("_f")).collect())
+    want = sorted(c["_file"] for c in cache["model"].explore(lo, hi, floor, term, regex))
+    assert got == want
