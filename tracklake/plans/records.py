@@ -76,9 +76,13 @@ def decoded(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 
 def metadata_records(tables: TrackTables) -> DataFrame:
-    """Row 0 of /metadata/songs per file, decoded but not cleaned, one per file."""
+    """Row 0 of /metadata/songs per file, decoded but not cleaned, one per file.
+
+    Copies left by a re-run extraction are identical in every column, so a
+    hash-based ``distinct`` (partial on the map side, no sort) removes them.
+    """
     rows = decoded(first_rows(tables.metadata), ["source_file", *METADATA_FIELDS])
-    return rows.dropDuplicates(["source_file"])
+    return rows.distinct()
 
 
 def analysis_records(tables: TrackTables) -> DataFrame:
