@@ -101,3 +101,16 @@ def test_incremental_resumes_after_a_stop(spark, small_root, tmp_out):
     final = ingest_increment(spark, tables, store, hi + dt.timedelta(seconds=1))
     assert rows(final) == want
     assert final.columns == SONG_COLUMNS
+
+
+def test_explore_prunes_decades(spark, small_root, tmp_out):
+    from tracklake.plans import explore as eplan
+    from tracklake.plans.explore import ExploreParams
+
+    stored = exports.convert_songs_to_parquet(spark, small_root, os.path.join(tmp_out, "by-decade"))
+    params = ExploreParams(lo=1991, hi=2004)
+    got = eplan.explore_catalog(stored, params)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(decade" in plan
+    want = eplan.explore_catalog(dashboard.songs(spark, small_root), params)
+    assert rows(got) == rows(want)

@@ -177,6 +177,9 @@ def explore(songs: DataFrame, params: ExploreParams = ExploreParams()) -> DataFr
     The three filters are chained ``where`` clauses that Catalyst merges
     into one predicate evaluated in the catalog projection.
     """
+    if params.lo is not None and params.hi is not None and "decade" in songs.columns:
+        # On the decade-partitioned songs table, this prunes whole partitions.
+        songs = songs.where(F.col("decade").between(params.lo // 10 * 10, params.hi // 10 * 10))
     catalog = catalog_with_order(songs)
     out = catalog.where(year_range_condition(catalog, params.lo, params.hi))
     for cond in (min_score_condition(params.floor), search_condition(params.term, params.regex)):
