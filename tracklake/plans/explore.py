@@ -27,6 +27,7 @@ from tracklake.functions.display import (
 )
 from tracklake.operators.ranking import rank_with_samples
 from tracklake.operators.topk import top_k
+from tracklake.plans.records import SONGS_SQL
 
 SCORE = "song_hotttnesss"
 RAW_SCORE = "__raw_score"
@@ -250,11 +251,5 @@ def export_rows(explored: DataFrame) -> DataFrame:
     return explored.select(*EXPORT_COLUMNS)
 
 
-def _year_bounds_sql() -> str:
-    from tracklake.plans.records import SONGS_SQL
-
-    return SONGS_SQL + "SELECT min(year)::INTEGER AS min_year, max(year)::INTEGER AS max_year FROM songs"
-
-
 # DuckDB SQL for the catalog's year bounds.
-YEAR_BOUNDS_SQL = _year_bounds_sql()
+YEAR_BOUNDS_SQL = SONGS_SQL + "SELECT min(year)::INTEGER AS min_year, max(year)::INTEGER AS max_year FROM songs"

@@ -51,14 +51,12 @@ def stored_songs(spark: SparkSession, store: str) -> DataFrame:
 
 
 def song_rows_schema(spark: SparkSession):
-    from tracklake.plans.records import SONG_COLUMNS as cols
-
     types = {
         "song_hotttnesss": "double", "year": "int", "artist_familiarity": "double",
         "artist_hotttnesss": "double", "tempo": "double", "duration": "double",
         "loudness": "double", "key": "int", "mode": "int", "time_signature": "int",
     }
-    return ", ".join(f"{c} {types.get(c, 'string')}" for c in cols)
+    return ", ".join(f"{c} {types.get(c, 'string')}" for c in SONG_COLUMNS)
 
 
 def ingest_increment(

@@ -48,7 +48,7 @@ from pyspark.sql.types import (
 
 from tracklake.operators.dedup import keep_first
 from tracklake.plans.records import SONG_COLUMNS, song_rows_for, song_rows_from_decoded
-from tracklake.sources.trackfiles import decode_files
+from tracklake.sources.trackfiles import decode_files, h5py_decoder
 from tracklake.sources.manifest import is_track_file
 from tracklake.sources.tables import TrackTables
 from tracklake.sources.workspace import path_exists
@@ -253,8 +253,6 @@ def start_file_stream(
     Files that fail to decode give no song and are not retried. The store
     layout and the results are those of :func:`start_song_stream`.
     """
-    from tracklake.sources.trackfiles import h5py_decoder
-
     files = file_stream(spark, dataset_dir, files_per_trigger=files_per_trigger)
     return _start(decoded_song_changes(files, decoder or h5py_decoder), store, checkpoint, available_now)
 
