@@ -401,3 +401,18 @@ class Model:
                 rhythms.setdefault(k, []).append((a["tempo"], r["bars_start"], r["beats_start"], a["time_signature"],
                                                   r["tatums_start"], a["mode"], a["key"]))
         return [(k, *t, *r) for k in tracks for t in tracks[k] for r in rhythms.get(k, [])]
+
+    def artist_name_variants(self):
+        counts = {}
+        for f, m in self.meta0.items():
+            aid, name = clean(m["artist_id"]), clean(m["artist_name"])
+            if aid is None or name is None:
+                continue
+            counts.setdefault(aid, {}).setdefault(name, 0)
+            counts[aid][name] += 1
+        out = {}
+        for aid, names in counts.items():
+            if len(names) >= 2:
+                usual = sorted(names.items(), key=lambda kv: (-kv[1], kv[0]))[0][0]
+                out[aid] = (len(names), sum(names.values()), sorted(names), usual)
+        return out

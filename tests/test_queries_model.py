@@ -196,3 +196,10 @@ def test_artist_title_ranks(spark, root, models):
     got = [(r["artist_name"], r["max_song_hotttnesss"], r["title_rank"], r["title"])
            for r in notebooks.artist_title_ranks(spark, root).collect()]
     same_rows(norm(got), norm(want))
+
+
+def test_artist_name_variants(spark, root, models):
+    m = model_for(models, root)
+    got = {r["artist_id"]: (r["name_count"], r["file_count"], list(r["names"]), r["usual_name"])
+           for r in ingest.artist_name_variants(spark, root).collect()}
+    assert got == m.artist_name_variants()
