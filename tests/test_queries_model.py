@@ -203,3 +203,16 @@ def test_artist_name_variants(spark, root, models):
     got = {r["artist_id"]: (r["name_count"], r["file_count"], list(r["names"]), r["usual_name"])
            for r in ingest.artist_name_variants(spark, root).collect()}
     assert got == m.artist_name_variants()
+
+
+def test_manifest_errors(spark, tmp_path):
+    from tracklake.errors import DatasetPathError
+
+    with pytest.raises(DatasetPathError):
+        ingest.file_manifest(spark, str(tmp_path / "missing"))
+    # a listing that holds only stray, non-track entries
+    spark.createDataFrame([("/x/._TR1.h5", 1, None, None), ("/x/README.txt", 2, None, None)],
+                          "path string, length long, modified_at timestamp, archive string") \
+        .write.parquet(str(tmp_path / "stray" / "track_files.parquet"))
+    with pytest.raises(DatasetPathError):
+        ingest.file_manifest(spark, str(tmp_path / "stray"))
