@@ -97,10 +97,16 @@ def listing_stream(spark: SparkSession, landing: str, files_per_trigger: int | N
     return reader.parquet(landing)
 
 
-def _native(v):
+def _native(v, column: str):
+    """A pandas cell as a plain Python value of the column's type (NaN is NULL).
+
+    pandas holds integer columns with NULLs as floats, so they are turned
+    back into ints here.
+    """
     if v is None or (isinstance(v, float) and v != v):
         return None
-    return v.item() if hasattr(v, "item") else v
+    v = v.item() if hasattr(v, "item") else v
+    return int(v) if column in _INTS else v
 
 
 def _best_record(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -110,7 +116,7 @@ def _best_record(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
     old = state.get if state.exists else None
     if old is not None and old[_STATE_FIELDS.index("source_file")] <= best["source_file"]:
         return
-    new = tuple(_native(best[c]) for c in _STATE_FIELDS)
+    new = tuple(_native(best[c], c) for c in _STATE_FIELDS)
     state.update(new)
     song_id = key[0]
     out = [(song_id, *new, 1)]
