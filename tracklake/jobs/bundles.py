@@ -14,14 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.errors import NoSongsError
-from tracklake.jobs.dashboard import songs as songs_of
+from tracklake.jobs.dashboard import shared_songs
 from tracklake.plans import dashboard as dash
 from tracklake.plans import explore as expl
 from tracklake.plans.explore import ExploreParams
 from tracklake.sinks.csv import write_csv
 from tracklake.sources.manifest import dataset_footprint, file_manifest
 from tracklake.sources.tables import read_tables
-from tracklake.sources.workspace import scratch_path, shared_dir
+from tracklake.sources.workspace import scratch_path
+
+
+def _stored_songs(spark: SparkSession, root: str) -> DataFrame:
+    """The songs table written once; the dashboard refuses to go on without songs."""
+    songs = shared_songs(spark, root)
+    if songs.isEmpty():
+        raise NoSongsError(f"no songs could be read from {root}")
+    return songs
 
 
 def dashboard(songs: DataFrame) -> dict[str, DataFrame]:
@@ -52,12 +60,7 @@ def collect_dashboard(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     Besides the fourteen results it holds the location coverage and the
     dataset footprint (one-row frames). Raises NoSongsError on no songs.
     """
-
-    shared_dir(spark)
-    songs = songs_of(spark, root).checkpoint(eager=True)
-    if songs.isEmpty():
-        raise NoSongsError(f"no songs could be read from {root}")
-    results = dashboard(songs)
+    results = dashboard(_stored_songs(spark, root))
     results["location_coverage"] = dash.location_coverage(results["overview"])
     results["footprint"] = dataset_footprint(file_manifest(read_tables(spark, root).files))
     return results
@@ -72,11 +75,7 @@ def row_counts(results: dict[str, DataFrame]) -> DataFrame:
 
 def dashboard_bundle(spark: SparkSession, root: str) -> DataFrame:
     """Every dashboard result from one stored songs table; returns their sizes."""
-    shared_dir(spark)
-    songs = songs_of(spark, root).checkpoint(eager=True)
-    if songs.isEmpty():
-        raise NoSongsError(f"no songs could be read from {root}")
-    return row_counts(dashboard(songs))
+    return row_counts(dashboard(_stored_songs(spark, root)))
 
 
 def explore_tab(explored: DataFrame) -> dict[str, DataFrame]:
@@ -94,9 +93,7 @@ def explore_tab_bundle(
     spark: SparkSession, root: str, params: ExploreParams = ExploreParams(), target: str | None = None
 ) -> DataFrame:
     """One explore interaction end to end, including both CSV downloads."""
-    shared_dir(spark)
-    songs = songs_of(spark, root).checkpoint(eager=True)
-    explored = expl.explore(songs, params).checkpoint(eager=True)
+    explored = expl.explore(shared_songs(spark, root), params).checkpoint(eager=True)
     results = explore_tab(explored)
     base = target or scratch_path(spark, "explore")
     write_csv(results["songs_csv"], f"{base}/songs")
