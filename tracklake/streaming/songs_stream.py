@@ -204,17 +204,16 @@ def overview_from_state(state: DataFrame) -> DataFrame:
 
 
 def _previous_state(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
-    empty = spark.createDataFrame([], OVERVIEW_STATE_SCHEMA)
-    path = f"{store}/overview_state"
-    if not path_exists(spark, path):
-        return empty
-    stored = spark.read.parquet(path)
-    last = stored.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return empty
-    return stored.where(F.col("batch_id") == last).drop("batch_id")
-
+    """The overview state written by the previous micro-batch.
 
+    Executed micro-batches have consecutive ids and each writes its state, so
+    the previous state is the partition of ``batch_id - 1``, read directly
+    without listing the whole history.
+    """
+    path = f"{store}/overview_state/batch_id={batch_id - 1}"
+    if batch_id == 0 or not path_exists(spark, path):
+        return spark.createDataFrame([], OVERVIEW_STATE_SCHEMA)
+    return spark.read.schema(OVERVIEW_STATE_SCHEMA).parquet(path)
 
 
 def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
