@@ -54,3 +54,9 @@ def test_rhythm_arrays_are_shuffled_once(spark, root):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_metadata_scans_read_only_needed_columns(spark, root):
+    plan = plan_text(notebooks.metadata_shape(spark, root))
+    schemas = [line.split("ReadSchema: ")[1] for line in plan.splitlines() if "ReadSchema" in line]
+    assert schemas == ["struct<source_file:string,row_index:int>"]

@@ -78,11 +78,12 @@ def decoded(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 def metadata_records(tables: TrackTables) -> DataFrame:
     """Row 0 of /metadata/songs per file, decoded but not cleaned, one per file.
 
-    Copies left by a re-run extraction are identical in every column, so a
-    hash-based ``distinct`` (partial on the map side, no sort) removes them.
+    Copies left by a re-run extraction are removed by keeping one row per
+    file. Deduplicating on the file alone (not on every column) lets Catalyst
+    prune the columns a query does not use, down to the Parquet scan.
     """
     rows = decoded(first_rows(tables.metadata), ["source_file", *METADATA_FIELDS])
-    return rows.distinct()
+    return rows.dropDuplicates(["source_file"])
 
 
 def analysis_records(tables: TrackTables) -> DataFrame:
