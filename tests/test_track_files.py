@@ -278,3 +278,20 @@ def test_decode_archives_and_dashboard(spark, tmp_path):
     (tmp_path / "none").mkdir()
     with pytest.raises(DatasetPathError):
         ingest.decode_archives(spark, str(tmp_path / "none"), str(tmp_path / "z"), decoder=json_decoder)
+
+
+def test_songs_from_nested_records_equal_joined_records(spark, tmp_path):
+    from tracklake.plans.records import dedup_songs, song_rows, songs_table
+
+    root = str(tmp_path / "tracks")
+    write_dataset(root)
+    target = str(tmp_path / "decoded")
+    write_record_tables(spark, read_track_files(spark, root), target, decoder=json_decoder)
+    tables = read_tables(spark, target)
+    assert tables.has_track_records
+    nested = songs_table(tables)
+    joined = dedup_songs(song_rows(tables))
+    plan = nested._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert len(scans) == 1 and "musicbrainz" in scans[0], scans
+    assert sorted(map(tuple, nested.collect()), key=str) == sorted(map(tuple, joined.collect()), key=str)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tracklake.sources.schemas import SCHEMAS
+from tracklake.sources.workspace import path_exists
 
 TABLES = (
     "track_files",
@@ -75,6 +76,15 @@ class TrackTables:
     def indicators(self) -> DataFrame:
         return self.table("indicators_raw")
 
+    @cached_property
+    def has_track_records(self) -> bool:
+        """Whether the root holds the nested per-file table of the decode job."""
+        return path_exists(self.spark, table_path(self.root, "track_records"))
+
+    @cached_property
+    def track_records(self) -> DataFrame:
+        return self.spark.read.parquet(table_path(self.root, "track_records"))
+
 
 def read_tables(spark: SparkSession, root: str) -> TrackTables:
     return TrackTables(spark, root)

@@ -143,11 +143,17 @@ def _exploded(decoded: DataFrame, dataset: str, fields: list[str]) -> DataFrame:
 
 
 def record_tables(decoded: DataFrame) -> dict[str, DataFrame]:
-    """The four record tables (plus the decode errors) from decoded files."""
+    """The record tables from decoded files.
+
+    Besides the four per-dataset tables and the decode errors, ``track_records``
+    keeps one row per file with its datasets nested (without the rhythm
+    arrays), so the songs table can be built from it with one scan and no join.
+    """
     rhythm = decoded.where(F.size("analysis") > 0).select(
         "source_file", F.lit(0).alias("row_index"), "bars_start", "beats_start", "tatums_start"
     )
     return {
+        "track_records": decoded.select("source_file", "metadata", "analysis", "musicbrainz"),
         "song_metadata": _exploded(decoded, "metadata", METADATA_RECORD.fieldNames()),
         "song_analysis": _exploded(decoded, "analysis", ANALYSIS_RECORD.fieldNames()),
         "song_years": _exploded(decoded, "musicbrainz", YEAR_RECORD.fieldNames()),
