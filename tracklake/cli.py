@@ -17,6 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tracklake.jobs import bundles, dashboard, explore, exports, indicators, ingest, notebooks
+from tracklake.plans.explore import ExploreParams
 from tracklake.sinks.csv import write_csv
 
 MODULES = (ingest, notebooks, dashboard, explore, exports, indicators, bundles)
@@ -43,6 +44,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?", help="where to write the result")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--lo", type=int, help="explore jobs: first year")
+    parser.add_argument("--hi", type=int, help="explore jobs: last year")
+    parser.add_argument("--floor", type=float, default=0.0, help="explore jobs: minimum displayed score")
+    parser.add_argument("--term", default="", help="explore jobs: search term (a regex unless --plain)")
+    parser.add_argument("--plain", action="store_true", help="explore jobs: match the term literally")
     args = parser.parse_args(argv)
     table = jobs()
     if args.list or not args.job:
@@ -53,7 +59,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in table or not args.root or not args.output:
         parser.error("give a known job, a dataset root and an output path")
     spark = SparkSession.builder.appName(f"tracklake-{args.job}").getOrCreate()
-    result = table[args.job](spark, args.root)
+    fn = table[args.job]
+    if "params" in inspect.signature(fn).parameters:
+        params = ExploreParams(lo=args.lo, hi=args.hi, floor=args.floor, term=args.term, regex=not args.plain)
+        result = fn(spark, args.root, params)
+    else:
+        result = fn(spark, args.root)
     if args.format == "csv":
         write_csv(result, args.output)
     else:
