@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 
 def sample_hash(seed: int, key: str):
-    """A uniform 32-bit value per row from md5(seed ':' key)."""
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+    """A uniform 32-bit value per row from xxhash64 of the seed and the key."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.col(key).cast("string")), F.lit(2**32))
 
 
 def hash_sample(df: DataFrame, fraction: float, seed: int, key: str, cap: int | None = None) -> DataFrame:
