@@ -5,8 +5,8 @@ Two texts link when their sets of distinct five-word shingles have a similarity
 
 1. Each set lists a quarter of its shingles, those that come first in an order that
    puts common ones last. Any two sets that link have one of these in common.
-2. Each set is compared with the set that most of its listed shingles lead to, which
-   already joins most copies of a text.
+2. Each set is compared with the set that most of its listed shingles lead to, if that
+   are several. This already joins most copies of a text.
 3. Where sets that are not joined yet list the same shingle, an R-tree over their
    count vectors (shingles by hashed group) bounds how much any two can share, and
    the pairs that it leaves are compared exactly.
@@ -30,6 +30,7 @@ from tracklake.llm.words import small_batches
 
 SHARE = 0.75
 GROUPS = 128  # of a count vector
+OFTEN = 4  # listed shingles that two sets must share to be compared at once; others wait for step 3
 COMMON = 1 << 19  # a shingle is common if it makes up more than one in so many of all
 BROADCAST_ROWS = 1_000_000  # ids sent to every task at most; larger tables are shuffled
 
@@ -64,8 +65,8 @@ def describe(docs: DataFrame, common: np.ndarray, key: str) -> DataFrame:
     """(key, node, n_shingles, listed, counts) of each row.
 
     ``node`` is a 64-bit hash of the set, NULL for an empty one. ``listed`` are the
-    shingles to meet others by, and ``counts`` the set's count vector; both are given
-    once for equal sets of a task.
+    shingles to meet others by, and ``counts`` the set's count vector, one byte a count or
+    four if one is larger; both are given once for equal sets of a task.
     """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
@@ -90,7 +91,8 @@ def describe(docs: DataFrame, common: np.ndarray, key: str) -> DataFrame:
                 commonness = rank[(own % np.uint64(4 * COMMON)).astype(np.int64)]
                 order = np.argsort(commonness, kind="stable")[:first] if commonness.any() else slice(first)
                 listed.append(own[order].view(np.int64))
-                counts.append(np.bincount((own % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes())
+                vector = np.bincount((own % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
+                counts.append(vector.astype("u1" if vector.max() < 256 else "<u4").tobytes())
             yield pa.record_batch(
                 [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(listed, pa.list_(pa.int64())), pa.array(counts, pa.binary())],
                 [key, "node", "n_shingles", "listed", "counts"],
@@ -155,8 +157,11 @@ def unjoined_pairs(met: DataFrame, joined: DataFrame, described: DataFrame) -> D
     members = rows.select("shingle", "node", F.col("node_class").alias("class")).union(
         rows.select("shingle", F.col("first").alias("node"), F.col("first_class").alias("class"))
     )
-    vectors = described.filter("counts is not null").groupBy("node").agg(F.first("counts").alias("counts"))
-    members = members.distinct().join(vectors, "node").select("shingle", "node", "class", "counts")
+    members = stored(members.distinct(), "members")
+    needed = stored(members.select("node").distinct(), "member-nodes")
+    vectors = with_small(described.filter("counts is not null").select("node", "counts"), needed, "node")
+    vectors = vectors.groupBy("node").agg(F.first("counts").alias("counts"))
+    members = members.join(vectors, "node").select("shingle", "node", "class", "counts")
     members = members.repartition("shingle").sortWithinPartitions("shingle", "class")
 
     def run(batches):
@@ -164,7 +169,8 @@ def unjoined_pairs(met: DataFrame, joined: DataFrame, described: DataFrame) -> D
 
         def pairs(rows: pa.Table):
             shingles, nodes, classes = (rows.column(n).to_numpy() for n in range(3))
-            counts = np.frombuffer(b"".join(rows.column(3).to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64)
+            counts = rows.column(3).to_pylist()
+            counts = np.array([np.frombuffer(c, "u1" if len(c) == GROUPS else "<u4") for c in counts], np.int32)
             cuts = np.append(np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1])), len(shingles))
             found = [np.zeros((0, 2), np.int64)]
             for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
@@ -197,7 +203,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     described = stored(describe(docs, common_shingles(docs.select("text")), key), "described")
     firsts = described.filter("node is not null").groupBy("node").agg(F.min(key).alias(key))
     met = stored(meetings(described), "meetings")
-    ways = met.groupBy("node", "first").agg(F.count("*").alias("n"))
+    ways = met.groupBy("node", "first").agg(F.count("*").alias("n")).filter(F.col("n") >= OFTEN)
     pairs = ways.groupBy("node").agg(F.max_by("first", F.struct("n", "first")).alias("b"))
     links = stored(linked(pairs.select(F.col("node").alias("a"), "b"), docs, firsts, key), "links")
     joined = stored(connected_components(links), "joined")
