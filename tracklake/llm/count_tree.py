@@ -40,12 +40,3 @@ class CountTree:
                 at = (at[:, None] * NODE + np.arange(NODE)).ravel()
                 at = at[at < len(self.levels[depth - 1][0])]
         return self.order[at]
-
-
-def candidate_pairs(counts: np.ndarray, classes: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of sets of different classes whose similarity may reach ``share``, each once."""
-    tree = CountTree(counts, classes)
-    found = [tree.near(row, of, share) for row, of in zip(counts, classes, strict=True)]
-    left = np.repeat(np.arange(len(counts)), [len(x) for x in found])
-    right = np.concatenate(found) if found else left
-    return left[left < right], right[left < right]

@@ -5,14 +5,15 @@ Two texts link when their sets of distinct five-word shingles have a similarity
 
 1. Each set lists a quarter of its shingles, those that come first in an order that
    puts common ones last. Any two sets that link have one of these in common.
-2. Each set is compared with the set that most of its listed shingles lead to, if that
-   are several. This already joins most copies of a text.
-3. Where sets that are not joined yet list the same shingle, an R-tree over their
-   count vectors (shingles by hashed group) bounds how much any two can share, and
-   the pairs that it leaves are compared exactly.
-
-No step emits all pairs of a group or gathers a group in memory: copies that are joined
-already are passed over, and groups are read as sorted streams in blocks.
+2. Each set is compared with the set that leads most others to where it is listed, its
+   cell's centre. This already joins most copies of a text.
+3. Each cell's sets are indexed by an R-tree over count vectors (shingles by hashed
+   group), which bounds how much two sets can share. Sets that did not join their own
+   centre, and sets listed beside a set of another cell, are looked up there, and the
+   pairs that the tree leaves are compared exactly.
+
+No step emits all pairs of a group or gathers one in memory: copies that are joined
+already are passed over, and large cells are split into trees of a bounded size.
 """
 
 from __future__ import annotations
@@ -24,14 +25,15 @@ from pyspark.sql import functions as F
 
 from tracklake.llm import tables
 from tracklake.llm.components import connected_components, stored
-from tracklake.llm.count_tree import candidate_pairs
+from tracklake.llm.count_tree import CountTree
 from tracklake.llm.shingles import shingle_hashes
 from tracklake.llm.words import small_batches
 
 SHARE = 0.75
-GROUPS = 128  # of a count vector
-OFTEN = 4  # listed shingles that two sets must share to be compared at once; others wait for step 3
-COMMON = 1 << 19  # a shingle is common if it makes up more than one in so many of all
+GROUPS = 512  # of a count vector
+TREE_SETS = 4096  # in one tree, about
+SOME = 4  # one in so many listed shingles helps to choose centres
+COMMON = 1 << 21  # a shingle is common if it makes up more than one in so many of all
 BROADCAST_ROWS = 1_000_000  # ids sent to every task at most; larger tables are shuffled
 
 
@@ -61,50 +63,71 @@ def common_shingles(texts: DataFrame) -> np.ndarray:
     return common.orderBy("n", "place").select("place").toPandas()["place"].to_numpy(np.int64)
 
 
-def describe(docs: DataFrame, common: np.ndarray, key: str) -> DataFrame:
-    """(key, node, n_shingles, listed, counts) of each row.
+def set_hash(shingles: np.ndarray) -> int:
+    """A 64-bit name of a set given by its sorted hashes."""
+    return int((shingles * (shingles | np.uint64(1))).sum().view(np.int64))
 
-    ``node`` is a 64-bit hash of the set, NULL for an empty one. ``listed`` are the
-    shingles to meet others by, and ``counts`` the set's count vector, one byte a count or
-    four if one is larger; both are given once for equal sets of a task.
+
+def describe(docs: DataFrame, key: str) -> DataFrame:
+    """(key, node, n_shingles, counts) of each row.
+
+    ``node`` names the set, and is NULL for an empty one. ``counts`` is its count vector,
+    one byte a count or four if one is larger, given once for equal sets of a task.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches):
-        rank = np.zeros(4 * COMMON, np.int32)
-        rank[shared.value] = np.arange(1, len(shared.value) + 1)
         seen: set[int] = set()
         for batch in small_batches(batches):
             hashes, bounds = shingle_hashes(batch.column(1))
-            nodes, sizes, listed, counts = [], [], [], []
+            nodes, sizes, counts = [], [], []
             for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                 own = np.unique(hashes[start:end])
-                node = int((own * (own | np.uint64(1))).sum().view(np.int64)) if len(own) else None
+                node = set_hash(own) if len(own) else None
                 nodes.append(node)
                 sizes.append(len(own))
                 if node is None or node in seen:
-                    listed.append(None)
                     counts.append(None)
                     continue
                 seen.add(node)
-                first = len(own) - -(-len(own) * 3 // 4) + 1  # of SHARE x len(own), rounded up
-                commonness = rank[(own % np.uint64(4 * COMMON)).astype(np.int64)]
-                order = np.argsort(commonness, kind="stable")[:first] if commonness.any() else slice(first)
-                listed.append(own[order].view(np.int64))
                 vector = np.bincount((own % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
                 counts.append(vector.astype("u1" if vector.max() < 256 else "<u4").tobytes())
             yield pa.record_batch(
-                [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(listed, pa.list_(pa.int64())), pa.array(counts, pa.binary())],
-                [key, "node", "n_shingles", "listed", "counts"],
+                [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(counts, pa.binary())],
+                [key, "node", "n_shingles", "counts"],
             )
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, "text").mapInArrow(run, f"`{key}` {kind}, node long, n_shingles long, listed array<long>, counts binary")
+    return docs.select(key, "text").mapInArrow(run, f"`{key}` {kind}, node long, n_shingles long, counts binary")
+
+
+def describe_listed(docs: DataFrame, common: np.ndarray) -> DataFrame:
+    """(shingle, node): the shingles that each set lists, to meet others by; equal sets of a task list them once."""
+    shared = docs.sparkSession.sparkContext.broadcast(common)
+
+    def run(batches):
+        rank = np.zeros(4 * COMMON, np.int32)
+        rank[shared.value] = np.arange(1, len(shared.value) + 1)
+        seen: set[int] = set()
+        for batch in small_batches(batches):
+            hashes, bounds = shingle_hashes(batch.column(0))
+            listed, nodes = [np.zeros(0, np.uint64)], []
+            for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+                own = np.unique(hashes[start:end])
+                if not len(own) or (node := set_hash(own)) in seen:
+                    continue
+                seen.add(node)
+                most = len(own) - -(-len(own) * 3 // 4) + 1  # of SHARE x len(own), rounded up
+                order = np.argsort(rank[(own % np.uint64(4 * COMMON)).astype(np.int64)], kind="stable")[:most]
+                listed.append(own[order])
+                nodes.append((node, len(order)))
+            names, times = np.array(nodes, np.int64).reshape(-1, 2).T
+            yield pa.record_batch([pa.array(np.concatenate(listed).view(np.int64)), pa.array(np.repeat(names, times))], ["shingle", "node"])
+
+    return docs.select("text").mapInArrow(run, "shingle long, node long")
 
 
-def meetings(described: DataFrame) -> DataFrame:
+def meetings(rows: DataFrame) -> DataFrame:
     """(shingle, node, first): sets that list the same shingle, each beside the first of them."""
-    rows = described.select(F.explode("listed").alias("shingle"), "node")
     rows = rows.repartition("shingle").sortWithinPartitions("shingle", "node")
 
     def run(batches):
@@ -146,51 +169,112 @@ def linked(pairs: DataFrame, docs: DataFrame, firsts: DataFrame, key: str) -> Da
     return pairs.join(of("a"), "a").join(of("b"), "b").filter(enough).select("a", "b")
 
 
-def unjoined_pairs(met: DataFrame, joined: DataFrame, described: DataFrame) -> DataFrame:
-    """(a, b): sets of different classes that list the same shingle and may be similar enough."""
-    part = lambda side: joined.select(F.col("node").alias(side), F.col("component").alias(f"{side}_class"))
-    rows = with_small(with_small(met, part("node"), "node", "left"), part("first"), "first", "left")
-    rows = rows.withColumns({f"{c}_class": F.coalesce(f"{c}_class", c) for c in ("node", "first")})
-    rows = stored(rows, "met")
-    open_ = rows.filter("node_class != first_class").select("shingle").distinct()
-    rows = rows.join(open_, "shingle")
-    members = rows.select("shingle", "node", F.col("node_class").alias("class")).union(
-        rows.select("shingle", F.col("first").alias("node"), F.col("first_class").alias("class"))
-    )
-    members = stored(members.distinct(), "members")
-    needed = stored(members.select("node").distinct(), "member-nodes")
-    vectors = with_small(described.filter("counts is not null").select("node", "counts"), needed, "node")
-    vectors = vectors.groupBy("node").agg(F.first("counts").alias("counts"))
-    members = members.join(vectors, "node").select("shingle", "node", "class", "counts")
-    members = members.repartition("shingle").sortWithinPartitions("shingle", "class")
+def centres(listed: DataFrame) -> DataFrame:
+    """(node, cell): the set that each set is compared with first, from some of the rows (shingle, node).
+
+    Of the sets that list a shingle, the one that meets most others leads; a set follows
+    the leader of most of its shingles. A text that others were copied from leads them.
+    """
+    some = stored(listed.filter(F.pmod(F.xxhash64("shingle"), F.lit(SOME)) == 0), "some-meetings")
+    met = some.groupBy("shingle").agg(F.count("*").alias("n"))
+    ranks = some.join(met, "shingle").groupBy("node").agg(F.sum("n").alias("met"))
+    ranked = stored(some.join(ranks, "node"), "ranked")
+    leaders = ranked.groupBy("shingle").agg(F.max_by("node", F.struct("met", "node")).alias("cell"))
+    ways = ranked.join(leaders, "shingle").filter("node != cell").groupBy("node", "cell").agg(F.count("*").alias("n"))
+    return ways.filter("n > 1").groupBy("node").agg(F.max_by("cell", F.struct("n", "cell")).alias("cell"))
 
-    def run(batches):
-        held: list[pa.RecordBatch] = []
-
-        def pairs(rows: pa.Table):
-            shingles, nodes, classes = (rows.column(n).to_numpy() for n in range(3))
-            counts = rows.column(3).to_pylist()
-            counts = np.array([np.frombuffer(c, "u1" if len(c) == GROUPS else "<u4") for c in counts], np.int32)
-            cuts = np.append(np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1])), len(shingles))
-            found = [np.zeros((0, 2), np.int64)]
-            for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
-                a, b = candidate_pairs(counts[start:end], classes[start:end], SHARE)
-                found.append(np.column_stack([nodes[start + a], nodes[start + b]]))
-            found = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
-            return pa.record_batch([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
+def visits(listed: DataFrame, cells: DataFrame) -> DataFrame:
+    """(node, cell): sets to look up in other cells than their own.
+
+    Where sets of several cells list the same shingle, those of the smaller cell visit
+    the larger one. ``cells`` has (node, cell, size) of sets that are not alone.
+    """
+    rows = with_small(listed, cells, "node", "left")
+    rows = rows.select("shingle", F.coalesce("size", F.lit(1)).alias("size"), F.coalesce("cell", "node").alias("cell"), "node")
+    rows = rows.repartition("shingle").sortWithinPartitions("shingle", F.desc("size"), F.desc("cell"))
+
+    def run(batches):
+        shingle, heads = None, []  # the larger cells so far that list the shingle
         for batch in batches:
-            shingles = batch.column(0).to_numpy()
-            cut = int(np.searchsorted(shingles, shingles[-1]))  # the last shingle may go on
-            if cut or held and held[-1].column(0)[-1].as_py() != shingles[0]:
-                if rows := [*held, *([batch.slice(0, cut)] if cut else [])]:
-                    yield pairs(pa.Table.from_batches(rows))
-                held = []
-            held.append(batch.slice(cut))
-        if held:
-            yield pairs(pa.Table.from_batches(held))
+            found = []
+            shingles, _, cells, nodes = (c.to_numpy() for c in batch.columns)
+            alone = np.append(shingles[1:] != shingles[:-1], False) & np.append(False, shingles[1:] != shingles[:-1])
+            for n in np.flatnonzero(~alone).tolist():
+                if shingles[n] != shingle:
+                    shingle, heads = shingles[n], []
+                if not heads or heads[-1] != cells[n]:
+                    heads.append(cells[n])
+                found += [(nodes[n], cell) for cell in heads[:-1]]
+            found = np.unique(np.array(found, np.int64).reshape(-1, 2), axis=0)
+            yield pa.record_batch([pa.array(found[:, 0]), pa.array(found[:, 1])], ["node", "cell"])
+
+    return rows.mapInArrow(run, "node long, cell long").distinct()
 
-    return members.mapInArrow(run, "a long, b long").distinct()
+
+def look_up(members: DataFrame, visitors: DataFrame) -> DataFrame:
+    """(a, b): visitors and members of the same cell that may be similar enough, of different classes.
+
+    Both inputs have (node, cell, class, counts); members also have their cell's size.
+    """
+    trees = lambda size: F.ceil(size / TREE_SETS).cast("int")
+    sizes = members.groupBy("cell").agg(F.first("size").alias("size"))
+    rows = ["cell", "tree", "visits", "node", "class", "counts"]
+    members = members.withColumns({"tree": F.pmod(F.xxhash64("node"), trees(F.col("size"))).cast("int"), "visits": F.lit(0)})
+    visitors = visitors.join(sizes, "cell").withColumns(
+        {"tree": F.explode(F.sequence(F.lit(0), trees(F.col("size")) - 1)), "visits": F.lit(1)}
+    )
+    both = members.select(*rows).union(visitors.select(*rows))
+    both = both.repartition("cell", "tree").sortWithinPartitions("cell", "tree", "visits")
+
+    def vectors(column: list[bytes]) -> np.ndarray:
+        return np.array([np.frombuffer(c, "u1" if len(c) == GROUPS else "<u4") for c in column], np.int32)
+
+    def run(batches):
+        place, held, tree = None, [], None
+        for batch in batches:
+            for rows in small_batches([batch], 2000):
+                cells, numbers, kinds, nodes, classes = (c.to_numpy() for c in rows.columns[:5])
+                counts = vectors(rows.column(5).to_pylist())
+                change = (cells[1:] != cells[:-1]) | (numbers[1:] != numbers[:-1]) | (kinds[1:] != kinds[:-1])
+                cuts = [0, *(np.flatnonzero(change) + 1).tolist(), len(cells)]
+                found = [np.zeros((0, 2), np.int64)]
+                for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+                    if (cells[start], numbers[start]) != place:
+                        place, held, tree = (cells[start], numbers[start]), [], None
+                    if not kinds[start]:
+                        held.append((counts[start:end], classes[start:end], nodes[start:end]))
+                        continue
+                    if tree is None:
+                        if not held:
+                            continue
+                        own, of, names = (np.concatenate(x) for x in zip(*held, strict=True))
+                        tree = CountTree(own, of)
+                    for n in range(start, end):
+                        near = names[tree.near(counts[n], classes[n], SHARE)]
+                        found.append(np.column_stack([np.full(len(near), nodes[n]), near]))
+                pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+                yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    return both.mapInArrow(run, "a long, b long").distinct()
+
+
+def unjoined_pairs(listed: DataFrame, cells: DataFrame, joined: DataFrame, described: DataFrame) -> DataFrame:
+    """(a, b): sets of different classes that list the same shingle and may be similar enough."""
+    classes = joined.select("node", F.col("component").alias("class"))
+    of_centre = classes.select(F.col("node").alias("cell"), F.col("class").alias("centre_class"))
+    sizes = cells.groupBy("cell").agg(F.count("*").alias("size"))
+    cells = stored(cells.join(sizes, "cell"), "cells")
+    strangers = with_small(with_small(cells, classes, "node", "left"), of_centre, "cell", "left")
+    strangers = strangers.filter(F.coalesce("class", "node") != F.coalesce("centre_class", "cell"))
+    guests = stored(visits(listed, cells).union(strangers.select("node", "cell")).distinct(), "visits")
+    nodes = stored(guests.select("node").union(guests.select(F.col("cell").alias("node"))).union(cells.select("node")).distinct(), "visited")
+    known = with_small(described.filter("counts is not null").select("node", "counts"), nodes, "node")
+    known = known.groupBy("node").agg(F.first("counts").alias("counts"))
+    known = stored(with_small(known, classes, "node", "left").withColumn("class", F.coalesce("class", "node")), "vectors")
+    homes = with_small(known, cells, "node", "left").withColumns({"cell": F.coalesce("cell", "node"), "size": F.coalesce("size", F.lit(1))})
+    homes = with_small(homes, stored(guests.select("cell").distinct(), "visited-cells"), "cell")
+    return look_up(homes, guests.join(known, "node"))
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -200,14 +284,16 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     that is NULL or has no words links with nothing. Other columns are not read.
     """
     docs = docs.select(key, F.col("text").cast("string"))
-    described = stored(describe(docs, common_shingles(docs.select("text")), key), "described")
+    common = common_shingles(docs.select("text"))
+    described = stored(describe(docs, key), "described")
     firsts = described.filter("node is not null").groupBy("node").agg(F.min(key).alias(key))
-    met = stored(meetings(described), "meetings")
-    ways = met.groupBy("node", "first").agg(F.count("*").alias("n")).filter(F.col("n") >= OFTEN)
-    pairs = ways.groupBy("node").agg(F.max_by("first", F.struct("n", "first")).alias("b"))
-    links = stored(linked(pairs.select(F.col("node").alias("a"), "b"), docs, firsts, key), "links")
+    met = meetings(describe_listed(docs, common))
+    met = stored(met, "meetings")
+    listed = met.select("shingle", "node").union(met.select("shingle", F.col("first").alias("node")).distinct())
+    cells = stored(centres(listed), "centres")
+    links = stored(linked(cells.select(F.col("node").alias("a"), F.col("cell").alias("b")), docs, firsts, key), "links")
     joined = stored(connected_components(links), "joined")
-    more = stored(unjoined_pairs(met, joined, described), "candidates")
+    more = stored(unjoined_pairs(listed, cells, joined, described), "candidates")
     more = linked(more, docs, firsts, key)
     groups = stored(connected_components(links.union(more)), "components")
     rows = described.select(key, "n_shingles", "node").join(groups, "node", "left")
