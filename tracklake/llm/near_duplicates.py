@@ -101,7 +101,11 @@ def describe(docs: DataFrame, key: str) -> DataFrame:
 
 
 def describe_listed(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """(shingle, node): the shingles that each set lists, to meet others by; equal sets of a task list them once."""
+    """(shingle, node, place): the shingles that each set lists, to meet others by.
+
+    ``place`` is the set's size times 2^32 plus the shingle's place in the set's order.
+    Equal sets of a task list their shingles once.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches):
@@ -110,7 +114,7 @@ def describe_listed(docs: DataFrame, common: np.ndarray) -> DataFrame:
         seen: set[int] = set()
         for batch in small_batches(batches):
             hashes, bounds = shingle_hashes(batch.column(0))
-            listed, nodes = [np.zeros(0, np.uint64)], []
+            listed, nodes, places = [np.zeros(0, np.uint64)], [], [np.zeros(0, np.int64)]
             for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                 own = np.unique(hashes[start:end])
                 if not len(own) or (node := set_hash(own)) in seen:
@@ -120,31 +124,32 @@ def describe_listed(docs: DataFrame, common: np.ndarray) -> DataFrame:
                 order = np.argsort(rank[(own % np.uint64(4 * COMMON)).astype(np.int64)], kind="stable")[:most]
                 listed.append(own[order])
                 nodes.append((node, len(order)))
+                places.append((len(own) << 32) + np.arange(len(order)))
             names, times = np.array(nodes, np.int64).reshape(-1, 2).T
-            yield pa.record_batch([pa.array(np.concatenate(listed).view(np.int64)), pa.array(np.repeat(names, times))], ["shingle", "node"])
+            columns = (np.concatenate(listed).view(np.int64), np.repeat(names, times), np.concatenate(places))
+            yield pa.record_batch([*map(pa.array, columns)], ["shingle", "node", "place"])
 
-    return docs.select("text").mapInArrow(run, "shingle long, node long")
+    return docs.select("text").mapInArrow(run, "shingle long, node long, place long")
 
 
 def meetings(rows: DataFrame) -> DataFrame:
-    """(shingle, node, first): sets that list the same shingle, each beside the first of them."""
+    """The rows (shingle, node, place) whose shingle several sets list."""
     rows = rows.repartition("shingle").sortWithinPartitions("shingle", "node")
 
     def run(batches):
-        last = first = None
+        last, met = np.zeros((3, 0), np.int64), False  # the row before, and whether it met an earlier one
         for batch in batches:
-            shingles, nodes = (c.to_numpy() for c in batch.columns)
-            new = np.append(True, shingles[1:] != shingles[:-1])
-            if last == shingles[0]:
-                new[0] = False
-            heads = np.flatnonzero(new)
-            run_of = np.cumsum(new)  # 0 continues the batch before
-            firsts = np.append(first if first is not None else 0, nodes[heads])[run_of]
-            last, first = shingles[-1], firsts[-1]
-            keep = nodes != firsts
-            yield pa.record_batch([pa.array(shingles[keep]), pa.array(nodes[keep]), pa.array(firsts[keep])], ["shingle", "node", "first"])
+            new = np.array([c.to_numpy() for c in batch.columns])
+            both = np.concatenate([last, new], axis=1)
+            both = both[:, np.append(True, (both[:2, 1:] != both[:2, :-1]).any(axis=0))]
+            same = both[0, 1:] == both[0, :-1]
+            keep = np.append(met, same) | np.append(same, False)
+            last, met = both[:, -1:], bool(keep[-1])
+            yield pa.record_batch([pa.array(c[:-1][keep[:-1]]) for c in both], ["shingle", "node", "place"])
+        if met:
+            yield pa.record_batch([pa.array(c) for c in last], ["shingle", "node", "place"])
 
-    return rows.mapInArrow(run, "shingle long, node long, first long").distinct()
+    return rows.mapInArrow(run, "shingle long, node long, place long")
 
 
 def linked(pairs: DataFrame, docs: DataFrame, firsts: DataFrame, key: str) -> DataFrame:
@@ -175,7 +180,7 @@ def centres(listed: DataFrame) -> DataFrame:
     Of the sets that list a shingle, the one that meets most others leads; a set follows
     the leader of most of its shingles. A text that others were copied from leads them.
     """
-    some = stored(listed.filter(F.pmod(F.xxhash64("shingle"), F.lit(SOME)) == 0), "some-meetings")
+    some = stored(listed.select("shingle", "node").filter(F.pmod(F.xxhash64("shingle"), F.lit(SOME)) == 0), "some-meetings")
     met = some.groupBy("shingle").agg(F.count("*").alias("n"))
     ranks = some.join(met, "shingle").groupBy("node").agg(F.sum("n").alias("met"))
     ranked = stored(some.join(ranks, "node"), "ranked")
@@ -188,24 +193,30 @@ def visits(listed: DataFrame, cells: DataFrame) -> DataFrame:
     """(node, cell): sets to look up in other cells than their own.
 
     Where sets of several cells list the same shingle, those of the smaller cell visit
-    the larger one. ``cells`` has (node, cell, size) of sets that are not alone.
+    the larger one, unless their sizes or the shingle's places rule out that they link.
+    ``cells`` has (node, cell, size) of sets that are not alone.
     """
     rows = with_small(listed, cells, "node", "left")
-    rows = rows.select("shingle", F.coalesce("size", F.lit(1)).alias("size"), F.coalesce("cell", "node").alias("cell"), "node")
+    rows = rows.select("shingle", F.coalesce("size", F.lit(1)).alias("size"), F.coalesce("cell", "node").alias("cell"), "node", "place")
     rows = rows.repartition("shingle").sortWithinPartitions("shingle", F.desc("size"), F.desc("cell"))
+    needed = SHARE / (1 + SHARE)  # share of the sum of both sizes that two sets must have in common
 
     def run(batches):
-        shingle, heads = None, []  # the larger cells so far that list the shingle
+        shingle, heads = None, []  # cells so far that list the shingle: name, least size, most room
         for batch in batches:
             found = []
-            shingles, _, cells, nodes = (c.to_numpy() for c in batch.columns)
-            alone = np.append(shingles[1:] != shingles[:-1], False) & np.append(False, shingles[1:] != shingles[:-1])
-            for n in np.flatnonzero(~alone).tolist():
-                if shingles[n] != shingle:
-                    shingle, heads = shingles[n], []
-                if not heads or heads[-1] != cells[n]:
-                    heads.append(cells[n])
-                found += [(nodes[n], cell) for cell in heads[:-1]]
+            shingles, _, cells, nodes, places = (c.to_numpy() for c in batch.columns)
+            sizes, places = places >> 32, places & 0xFFFFFFFF
+            for now, cell, node, size, place in zip(*(x.tolist() for x in (shingles, cells, nodes, sizes, places)), strict=True):
+                if now != shingle:
+                    shingle, heads = now, []
+                # at the first shingle that two sets have in common, what follows must suffice in both
+                room = size - place - needed * size + 1e-6
+                found += [(node, other) for other, least, most in heads if other != cell and needed * least <= room and needed * size <= most]
+                if heads and heads[-1][0] == cell:
+                    heads[-1] = (cell, min(heads[-1][1], size), max(heads[-1][2], room))
+                else:
+                    heads.append((cell, size, room))
             found = np.unique(np.array(found, np.int64).reshape(-1, 2), axis=0)
             yield pa.record_batch([pa.array(found[:, 0]), pa.array(found[:, 1])], ["node", "cell"])
 
@@ -287,9 +298,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     common = common_shingles(docs.select("text"))
     described = stored(describe(docs, key), "described")
     firsts = described.filter("node is not null").groupBy("node").agg(F.min(key).alias(key))
-    met = meetings(describe_listed(docs, common))
-    met = stored(met, "meetings")
-    listed = met.select("shingle", "node").union(met.select("shingle", F.col("first").alias("node")).distinct())
+    listed = stored(meetings(describe_listed(docs, common)), "meetings")
     cells = stored(centres(listed), "centres")
     links = stored(linked(cells.select(F.col("node").alias("a"), F.col("cell").alias("b")), docs, firsts, key), "links")
     joined = stored(connected_components(links), "joined")
