@@ -157,18 +157,21 @@ def linked(pairs: DataFrame, docs: DataFrame, firsts: DataFrame, key: str) -> Da
 
     ``firsts`` names a document (key) of each node; only those documents' sets are made.
     """
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
+    side = lambda own: pairs.select(F.col(own).alias("node"), *(F.lit(own == c).alias(f"is_{c}") for c in "ab"))
+    nodes = side("a").union(side("b")).groupBy("node").agg(F.max("is_a").alias("is_a"), F.max("is_b").alias("is_b"))
     wanted = stored(firsts.join(nodes, "node"), "compared")
 
     def run(batches):
         for batch in small_batches(batches):
             hashes, bounds = shingle_hashes(batch.column(1))
             sets = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            yield pa.record_batch([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+            columns = [batch.column(0), pa.array(sets, pa.list_(pa.int64())), *batch.columns[2:]]
+            yield pa.record_batch(columns, ["node", "shingles", "is_a", "is_b"])
 
-    sets = with_small(docs, wanted, key).select("node", "text").mapInArrow(run, "node long, shingles array<long>")
+    sets = with_small(docs, wanted, key).select("node", "text", "is_a", "is_b")
+    sets = sets.mapInArrow(run, "node long, shingles array<long>, is_a boolean, is_b boolean")
     sets = stored(sets, "shingle-sets")
-    of = lambda side: sets.select(F.col("node").alias(side), F.col("shingles").alias(f"of_{side}"))
+    of = lambda side: sets.filter(f"is_{side}").select(F.col("node").alias(side), F.col("shingles").alias(f"of_{side}"))
     both = F.size(F.array_intersect("of_a", "of_b"))
     enough = 100 * both >= round(100 * SHARE) * (F.size("of_a") + F.size("of_b") - both)
     return pairs.join(of("a"), "a").join(of("b"), "b").filter(enough).select("a", "b")
