@@ -70,14 +70,14 @@ def band_start(c: Column | str, width: int) -> Column:
     return (F.floor(_col(c) / width) * width).cast("int")
 
 
-def band_label(start: Column | str, kind: str) -> Column:
-    """'120-139 BPM' for a 20-BPM tempo band, '3-4 min' for a duration band."""
+def band_label(start: Column | str, kind: str, width: int) -> Column:
+    """'120-139 BPM' for a 20-BPM tempo band, '3-4 min' for a band of 60 seconds."""
     s = _col(start)
     if kind == "tempo":
-        return F.format_string("%d-%d BPM", s, s + 19)
+        return F.format_string("%d-%d BPM", s, s + (width - 1))
     if kind == "duration":
         minutes = F.floor(s / 60).cast("int")
-        return F.format_string("%d-%d min", minutes, minutes + 1)
+        return F.format_string("%d-%d min", minutes, F.floor((s + width) / 60).cast("int"))
     raise ValueError(f"unknown band kind {kind!r}")
 
 

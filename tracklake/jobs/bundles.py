@@ -66,16 +66,23 @@ def collect_dashboard(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return results
 
 
-def row_counts(results: dict[str, DataFrame]) -> DataFrame:
-    """One row per result: its name and row count (one job for all)."""
-    counts = [df.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("result"), "row_count")
-              for name, df in results.items()]
+def write_results(spark: SparkSession, results: dict[str, DataFrame], base: str) -> DataFrame:
+    """Write each result as Parquet under ``base``; one row each: name, row count and path.
+
+    The counts are taken from the files, so they tell what a reader will find.
+    """
+    counts = []
+    for name, df in results.items():
+        path = f"{base}/{name}"
+        df.write.parquet(path)
+        written = spark.read.schema(df.schema).parquet(path).agg(F.count("*").alias("row_count"))
+        counts.append(written.select(F.lit(name).alias("result"), "row_count", F.lit(path).alias("path")))
     return reduce(DataFrame.unionByName, counts)
 
 
-def dashboard_bundle(spark: SparkSession, root: str) -> DataFrame:
-    """Every dashboard result from one stored songs table; returns their sizes."""
-    return row_counts(dashboard(_stored_songs(spark, root)))
+def dashboard_bundle(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Compute and store the fourteen dashboard results from one stored songs table."""
+    return write_results(spark, dashboard(_stored_songs(spark, root)), target or scratch_path(spark, "dashboard"))
 
 
 def explore_tab(explored: DataFrame) -> dict[str, DataFrame]:
@@ -92,10 +99,10 @@ def explore_tab(explored: DataFrame) -> dict[str, DataFrame]:
 def explore_tab_bundle(
     spark: SparkSession, root: str, params: ExploreParams = ExploreParams(), target: str | None = None
 ) -> DataFrame:
-    """One explore interaction end to end, including both CSV downloads."""
+    """One explore interaction end to end: every result stored, and both CSV downloads."""
     explored = expl.explore(shared_songs(spark, root), params).checkpoint(eager=True)
     results = explore_tab(explored)
     base = target or scratch_path(spark, "explore")
     write_csv(results["songs_csv"], f"{base}/songs")
     write_csv(results["top_artists"], f"{base}/artists", single_file=True)
-    return row_counts(results)
+    return write_results(spark, results, f"{base}/results")

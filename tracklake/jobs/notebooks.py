@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.jobs.dashboard import songs
@@ -11,6 +13,8 @@ from tracklake.plans.records import analysis_records, metadata_records, scan_son
 from tracklake.sources.tables import read_tables
 from tracklake.sources.workspace import shared_dir
 
+logger = logging.getLogger(__name__)
+
 
 def scan_songs(spark: SparkSession, root: str) -> DataFrame:
     """One cleaned 17-column record per readable track file, before dedup."""
@@ -91,7 +95,9 @@ def dedup_titles(spark: SparkSession, root: str) -> DataFrame:
 
 def artist_ranking_job(spark: SparkSession, root: str) -> DataFrame:
     """Artists ranked by their hottest song, with every remaining title."""
-    return plan.artist_ranking(metadata_records(read_tables(spark, root)))
+    records = metadata_records(read_tables(spark, root))
+    logger.info("ranking artists from %d metadata records", records.count())
+    return plan.artist_ranking(records)
 
 
 def artist_title_ranks(spark: SparkSession, root: str) -> DataFrame:

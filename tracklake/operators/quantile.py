@@ -17,7 +17,8 @@ def exact_lower_quantile(df: DataFrame, column: str, q: float = 0.5) -> Column:
     other, so no task holds the whole column.
     """
     values = df.select(F.col(column).alias("__v")).where(F.col("__v").isNotNull())
-    ranked = row_index(values, ["__v"], name="__rank")
+    values = values.withColumn("__row", F.monotonically_increasing_id())  # spreads equal values over tasks
+    ranked = row_index(values, ["__v", "__row"], name="__rank")
     n = ranked.select(F.count("*")).scalar()
     target = F.greatest(F.ceil(n * F.lit(q)) - 1, F.lit(0))
     return ranked.where(F.col("__rank") == target).select(F.max("__v")).scalar()

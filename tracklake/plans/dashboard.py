@@ -185,7 +185,7 @@ def time_signature_distribution(songs: DataFrame) -> DataFrame:
 def tempo_bands(songs: DataFrame, width: int = 20) -> DataFrame:
     """Histogram of positive tempos by 20-BPM band with the mean score."""
     bands = band_histogram(songs, "tempo", width, "tempo_band_start", SCORE, mean_name="avg_song_hotttnesss")
-    return bands.withColumn("tempo_band_label", band_label("tempo_band_start", "tempo")).orderBy(
+    return bands.withColumn("tempo_band_label", band_label("tempo_band_start", "tempo", width)).orderBy(
         "tempo_band_start"
     )
 
@@ -196,7 +196,7 @@ def duration_bands(songs: DataFrame, width: int = 60) -> DataFrame:
         songs, "duration", width, "duration_band_start", SCORE, mean_name="avg_song_hotttnesss"
     )
     return bands.withColumn(
-        "duration_band_label", band_label("duration_band_start", "duration")
+        "duration_band_label", band_label("duration_band_start", "duration", width)
     ).orderBy("duration_band_start")
 
 

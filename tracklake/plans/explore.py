@@ -115,8 +115,6 @@ def year_range_condition(catalog: DataFrame, lo: int | None = None, hi: int | No
     year. The defaults come from one scalar subquery, computed once.
     """
     year = F.col("year")
-    if lo is not None and hi is not None:
-        return year.between(lo, hi)
     bounds = catalog.select(F.struct(F.min("year").alias("lo"), F.max("year").alias("hi"))).scalar()
     lo_c = F.lit(lo) if lo is not None else bounds["lo"]
     hi_c = F.lit(hi) if hi is not None else bounds["hi"]
@@ -180,7 +178,8 @@ def explore(songs: DataFrame, params: ExploreParams = ExploreParams()) -> DataFr
     """
     if params.lo is not None and params.hi is not None and "decade" in songs.columns:
         # On the decade-partitioned songs table, this prunes whole partitions.
-        songs = songs.where(F.col("decade").between(params.lo // 10 * 10, params.hi // 10 * 10))
+        if not songs.where(F.col("year").isNotNull()).isEmpty():  # without any year, all rows stay
+            songs = songs.where(F.col("decade").between(params.lo // 10 * 10, params.hi // 10 * 10))
     catalog = catalog_with_order(songs)
     out = catalog.where(year_range_condition(catalog, params.lo, params.hi))
     for cond in (min_score_condition(params.floor), search_condition(params.term, params.regex)):

@@ -21,6 +21,7 @@ ARTIST_COLUMNS = [
     "song_id", "artist_name", "artist_familiarity", "artist_hotttnesss", "artist_latitude",
     "artist_longitude", "artist_location", "artist_id",
 ]
+PARTS = 32  # that the rows of each artist are dealt into when their ranks are joined
 TRACK_COLUMNS = ["track_id", "title", "duration", "year", "song_hotttnesss"]
 RHYTHM_COLUMNS = [
     "tempo", "bars_start", "beats_start", "time_signature", "tatums_start", "mode", "key",
@@ -37,9 +38,8 @@ def per_file_records(tables: TrackTables) -> DataFrame:
     """Row 0 of metadata, analysis and years per file, joined on the file.
 
     One row per file with metadata; analysis and year fields are NULL where
-    the file lacks them (``has_analysis``, ``has_rhythm`` tell which). ``key``
-    is the cleaned song id used to join files of the same song. The rhythm
-    table contributes only its file names here (its arrays are not read).
+    the file lacks them (``has_analysis`` tells which). ``key`` is the cleaned song id
+    used to join files of the same song.
     """
     meta = decoded(
         first_rows(tables.metadata),
@@ -50,16 +50,10 @@ def per_file_records(tables: TrackTables) -> DataFrame:
         ["source_file", "track_id", "duration", "tempo", "time_signature", "mode", "key"],
     ).withColumnRenamed("key", "music_key").withColumn("has_analysis", F.lit(True))
     years = first_rows(tables.years).select("source_file", "year")
-    series = first_rows(tables.rhythm).select("source_file").distinct().withColumn("has_rhythm", F.lit(True))
-    rows = (
-        meta.join(audio, "source_file", "left")
-        .join(years, "source_file", "left")
-        .join(series, "source_file", "left")
-    )
+    rows = meta.join(audio, "source_file", "left").join(years, "source_file", "left")
     return rows.dropDuplicates(["source_file"]).select(
-        *[c for c in rows.columns if c not in ("has_analysis", "has_rhythm")],
+        *[c for c in rows.columns if c != "has_analysis"],
         F.coalesce("has_analysis", F.lit(False)).alias("has_analysis"),
-        F.coalesce("has_rhythm", F.lit(False)).alias("has_rhythm"),
     )
 
 
@@ -102,7 +96,7 @@ def _track_rhythm_pairs(per_file: DataFrame) -> DataFrame:
     tracks = track_rows(per_file).where(F.col("key").isNotNull()).select(
         F.col("key").alias("song_id"), *TRACK_COLUMNS
     )
-    rhythm_files = track_rows(per_file).where(F.col("key").isNotNull() & F.col("has_rhythm")).select(
+    rhythm_files = track_rows(per_file).where(F.col("key").isNotNull()).select(
         F.col("key").alias("song_id"),
         F.col("source_file").alias("__rhythm_file"),
         "tempo", "time_signature", "mode", F.col("music_key").alias("key"),
@@ -231,7 +225,10 @@ def artist_title_ranks(records: DataFrame) -> DataFrame:
     firsts = placed.groupBy("artist_name").agg(
         F.min("__title_position").alias("__first"), F.max("song_hotttnesss").alias("max_song_hotttnesss")
     )
-    return placed.join(firsts, "artist_name").select(
+    # each artist's row is copied to every part, so that no task gets all of an artist's titles
+    placed = placed.withColumn("__part", F.pmod("__title_position", F.lit(PARTS)))
+    firsts = firsts.withColumn("__part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(PARTS - 1).cast("bigint"))))
+    return placed.join(firsts, ["artist_name", "__part"]).select(
         "artist_name",
         "max_song_hotttnesss",
         (F.col("__title_position") - F.col("__first") + 1).alias("title_rank"),
