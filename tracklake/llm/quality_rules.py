@@ -124,8 +124,8 @@ def score(docs: DataFrame, model: RuleModel, key: str = "doc_id") -> DataFrame:
 def score_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document; ``held_out`` marks those whose labels are not learned from."""
     docs = tables.read(spark, root, "documents")
-    labels = tables.read(spark, root, "labels").select("doc_id", "quality").filter(tables.fold("doc_id", 5) != 0)
-    model = train_on(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = tables.read(spark, root, "labels").filter(tables.fold("doc_id", 5) != 0)
+    model = train_on(tables.labelled(docs, labels, "quality", SAMPLE))
     return score(docs, model).select(
         "doc_id",
         (tables.fold("doc_id", 5) == 0).alias("held_out"),

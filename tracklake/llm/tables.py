@@ -21,3 +21,13 @@ def about(rows: DataFrame, key: str, most: int) -> DataFrame:
     if total <= most:
         return rows
     return rows.filter(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) < int(most / total * 1_000_000))
+
+
+def labelled(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """(doc_id, text, label) of about ``most`` labelled documents, at most.
+
+    The labels are chosen before the texts are read. They are few enough to be sent to
+    every task, so that no text is shuffled.
+    """
+    chosen = about(labels.select("doc_id", label).dropna(), "doc_id", most)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
