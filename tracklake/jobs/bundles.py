@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tracklake.errors import NoSongsError
 from tracklake.jobs.dashboard import shared_songs
+from tracklake.operators.position import number_rows
 from tracklake.plans import dashboard as dash
 from tracklake.plans import explore as expl
 from tracklake.plans.explore import ExploreParams
@@ -85,6 +86,36 @@ def dashboard_bundle(spark: SparkSession, root: str, target: str | None = None)
     return write_results(spark, dashboard(_stored_songs(spark, root)), target or scratch_path(spark, "dashboard"))
 
 
+def in_long_form(result: DataFrame, name: str) -> DataFrame:
+    """One row per row and column of a sorted result, with its value as text or as a number."""
+    fields = [
+        F.struct(
+            F.lit(field.name).alias("field"),
+            (F.col(field.name) if text else F.lit(None)).cast("string").alias("text_value"),
+            (F.lit(None) if text else F.col(field.name)).cast("double").alias("number_value"),
+        )
+        for field in result.schema.fields
+        for text in [field.dataType.simpleString() == "string"]
+    ]
+    place = (F.col("__place") + 1).alias("row_number")
+    rows = number_rows(result, "__place").select(F.lit(name).alias("result"), place, F.explode(F.array(*fields)).alias("cell"))
+    return rows.select("result", "row_number", "cell.*")
+
+
+def dashboard_report(spark: SparkSession, root: str) -> DataFrame:
+    """Everything that the dashboard shows as one table, value by value.
+
+    Medians are exact, and the scatter plot shows every song that it can.
+    """
+    songs = _stored_songs(spark, root)
+    results = dashboard(songs) | {
+        "audio_overview": dash.audio_overview(songs, exact=True),
+        "audio_scatter": dash.scatter_points(dash.scatter_songs(songs).orderBy("source_file")),
+    }
+    results["sorted_catalog"] = results.pop("catalog")
+    return reduce(DataFrame.unionByName, [in_long_form(result, name) for name, result in results.items()])
+
+
 def explore_tab(explored: DataFrame) -> dict[str, DataFrame]:
     return {
         "summary": expl.explore_summary(explored),

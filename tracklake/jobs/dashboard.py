@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracklake.plans import dashboard as plan
 from tracklake.plans.records import songs_table
 from tracklake.sources.tables import read_tables
-from tracklake.sources.workspace import shared_dir
+from tracklake.sources.workspace import scratch_path
 
 
 def songs(spark: SparkSession, root: str) -> DataFrame:
@@ -16,14 +16,15 @@ def songs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shared_songs(spark: SparkSession, root: str) -> DataFrame:
-    """The songs table written once as a reliable checkpoint.
+    """The songs table written once, as Parquet, so that each reader takes only its columns.
 
     For queries that read songs in more than one branch (a ranking and its
     samples, a filter and its default bounds, exact medians), so the ingest
     runs once instead of once per branch.
     """
-    shared_dir(spark)
-    return songs(spark, root).checkpoint(eager=True)
+    table, path = songs(spark, root), scratch_path(spark, "songs")
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def overview(spark: SparkSession, root: str) -> DataFrame:

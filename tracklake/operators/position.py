@@ -28,12 +28,14 @@ def row_index(
     the preceding buckets' total to each row's position in its bucket. No
     window runs over the data without a partition key.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
-    ordered = ordered.checkpoint(eager=True)
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return number_rows(df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by), name)
+
 
+def number_rows(ordered: DataFrame, name: str = "row_number") -> DataFrame:
+    """Add ``name`` = 0, 1, 2, ... in the order that the rows of a sorted frame have."""
+    shared_dir(ordered.sparkSession)
+    ordered = ordered.checkpoint(eager=True)
     mid, bucket, pos = "__row_index_id", "__row_index_bucket", "__row_index_pos"
     if name in (mid, bucket, pos, "__row_index_offset", "__row_index_size"):
         raise ValueError(f"row_index cannot name its output {name!r}")

@@ -235,9 +235,17 @@ def top_fast_tracks(songs: DataFrame, k: int = 20) -> DataFrame:
 
 def audio_scatter(songs: DataFrame, fraction: float = 0.35, seed: int = 7, cap: int = 1500) -> DataFrame:
     """A reproducible sample of scored songs with audio features, for scatter plots."""
-    eligible = filter_valid(songs, present=[SCORE], any_of=list(AUDIO_FEATURES))
-    sample = hash_sample(eligible, fraction, seed, "source_file", cap)
-    return sample.select(
+    return scatter_points(hash_sample(scatter_songs(songs), fraction, seed, "source_file", cap))
+
+
+def scatter_songs(songs: DataFrame) -> DataFrame:
+    """Songs that a scatter plot can show: scored, with any audio feature."""
+    return filter_valid(songs, present=[SCORE], any_of=list(AUDIO_FEATURES))
+
+
+def scatter_points(songs: DataFrame) -> DataFrame:
+    """The plotted columns, rounded for display."""
+    return songs.select(
         fill_display("title").alias("title"),
         fill_display("artist_name").alias("artist_name"),
         round_half_even("tempo", 1).alias("tempo"),
