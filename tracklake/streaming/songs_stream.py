@@ -208,10 +208,13 @@ def _previous_state(spark: SparkSession, store: str, batch_id: int) -> DataFrame
 
     Executed micro-batches have consecutive ids and each writes its state, so
     the previous state is the partition of ``batch_id - 1``, read directly
-    without listing the whole history.
+    without listing the whole history. Without it the counts would start again from
+    zero, so a missing one is an error.
     """
     path = f"{store}/overview_state/batch_id={batch_id - 1}"
-    if batch_id == 0 or not path_exists(spark, path):
+    if batch_id and not path_exists(spark, path):
+        raise RuntimeError(f"the overview state {path} is missing")
+    if batch_id == 0:
         return spark.createDataFrame([], OVERVIEW_STATE_SCHEMA)
     return spark.read.schema(OVERVIEW_STATE_SCHEMA).parquet(path)
 
@@ -232,7 +235,8 @@ def _sink(store: str):
         changes = changes.checkpoint(eager=True)
         _write_partition(changes.where(F.col("sign") == 1).select(*SONG_COLUMNS), f"{store}/changelog", batch_id)
         state = fold_overview(_previous_state(spark, store, batch_id), changes).checkpoint(eager=True)
-        _write_partition(state, f"{store}/overview_state", batch_id)
+        # written by its path, so that an empty state is there too
+        state.write.mode("overwrite").parquet(f"{store}/overview_state/batch_id={batch_id}")
         _write_partition(overview_from_state(state), f"{store}/overview", batch_id)
 
     return write_batch
