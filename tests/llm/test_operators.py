@@ -211,7 +211,9 @@ def test_languages(spark):
     assert {r.doc_id for r in language.keep_identified(docs, model).collect()} == {0, 1}
 
 
-def test_near_duplicate_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("tree_sets", [near_duplicates.TREE_SETS, 2])  # the latter splits cells into many trees
+def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, tree_sets):
+    monkeypatch.setattr(near_duplicates, "TREE_SETS", tree_sets)
     rng = random.Random(6)
     texts = list(ODD)
     for base in some_texts(12, 7):

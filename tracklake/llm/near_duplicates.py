@@ -101,10 +101,11 @@ def describe(docs: DataFrame, key: str) -> DataFrame:
 
 
 def describe_listed(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """(shingle, node, place): the shingles that each set lists, to meet others by.
+    """(shingle, place, node): the shingles that each set lists, to meet others by.
 
     ``place`` is the set's size times 2^32 plus the shingle's place in the set's order.
-    Equal sets of a task list their shingles once.
+    Equal sets of a task list their shingles once. What changes from row to row stands
+    together, at the front, so that shuffled rows compress well.
     """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
@@ -126,20 +127,20 @@ def describe_listed(docs: DataFrame, common: np.ndarray) -> DataFrame:
                 nodes.append((node, len(order)))
                 places.append((len(own) << 32) + np.arange(len(order)))
             names, times = np.array(nodes, np.int64).reshape(-1, 2).T
-            columns = (np.concatenate(listed).view(np.int64), np.repeat(names, times), np.concatenate(places))
-            yield pa.record_batch([*map(pa.array, columns)], ["shingle", "node", "place"])
+            columns = (np.concatenate(listed).view(np.int64), np.concatenate(places), np.repeat(names, times))
+            yield pa.record_batch([*map(pa.array, columns)], ["shingle", "place", "node"])
 
-    return docs.select("text").mapInArrow(run, "shingle long, node long, place long")
+    return docs.select("text").mapInArrow(run, "shingle long, place long, node long")
 
 
 def meetings(rows: DataFrame) -> DataFrame:
-    """The rows (shingle, node, place) whose shingle several sets list."""
+    """(shingle, node, place): the given rows whose shingle several sets list."""
     rows = rows.repartition("shingle").sortWithinPartitions("shingle", "node")
 
     def run(batches):
         last, met = np.zeros((3, 0), np.int64), False  # the row before, and whether it met an earlier one
         for batch in batches:
-            new = np.array([c.to_numpy() for c in batch.columns])
+            new = np.array([batch.column(name).to_numpy() for name in ("shingle", "node", "place")])
             both = np.concatenate([last, new], axis=1)
             both = both[:, np.append(True, (both[:2, 1:] != both[:2, :-1]).any(axis=0))]
             same = both[0, 1:] == both[0, :-1]
@@ -155,11 +156,15 @@ def meetings(rows: DataFrame) -> DataFrame:
 def linked(pairs: DataFrame, docs: DataFrame, firsts: DataFrame, key: str) -> DataFrame:
     """The pairs (a, b) of sets whose similarity is ``SHARE`` or more.
 
-    ``firsts`` names a document (key) of each node; only those documents' sets are made.
+    ``firsts`` has a document (key) and the size of each node; only sets of these
+    documents are made, and only where both sizes allow the similarity. ``pairs`` is stored.
     """
+    size_of = lambda side: firsts.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"))
+    sized = with_small(size_of("a"), pairs, "a").join(size_of("b"), "b")
+    pairs = stored(sized.filter(F.least("size_a", "size_b") >= SHARE * F.greatest("size_a", "size_b")).select("a", "b"), "pairs")
     side = lambda own: pairs.select(F.col(own).alias("node"), *(F.lit(own == c).alias(f"is_{c}") for c in "ab"))
     nodes = side("a").union(side("b")).groupBy("node").agg(F.max("is_a").alias("is_a"), F.max("is_b").alias("is_b"))
-    wanted = stored(firsts.join(nodes, "node"), "compared")
+    wanted = stored(firsts.drop("size").join(nodes, "node"), "compared")
 
     def run(batches):
         for batch in small_batches(batches):
@@ -174,7 +179,7 @@ def linked(pairs: DataFrame, docs: DataFrame, firsts: DataFrame, key: str) -> Da
     of = lambda side: sets.filter(f"is_{side}").select(F.col("node").alias(side), F.col("shingles").alias(f"of_{side}"))
     both = F.size(F.array_intersect("of_a", "of_b"))
     enough = 100 * both >= round(100 * SHARE) * (F.size("of_a") + F.size("of_b") - both)
-    return pairs.join(of("a"), "a").join(of("b"), "b").filter(enough).select("a", "b")
+    return with_small(of("a"), pairs, "a").join(of("b"), "b").filter(enough).select("a", "b")
 
 
 def centres(listed: DataFrame) -> DataFrame:
@@ -229,15 +234,12 @@ def visits(listed: DataFrame, cells: DataFrame) -> DataFrame:
 def look_up(members: DataFrame, visitors: DataFrame) -> DataFrame:
     """(a, b): visitors and members of the same cell that may be similar enough, of different classes.
 
-    Both inputs have (node, cell, class, counts); members also have their cell's size.
+    Both inputs have (node, cell, size, class, counts), where ``size`` is that of the cell.
     """
     trees = lambda size: F.ceil(size / TREE_SETS).cast("int")
-    sizes = members.groupBy("cell").agg(F.first("size").alias("size"))
     rows = ["cell", "tree", "visits", "node", "class", "counts"]
     members = members.withColumns({"tree": F.pmod(F.xxhash64("node"), trees(F.col("size"))).cast("int"), "visits": F.lit(0)})
-    visitors = visitors.join(sizes, "cell").withColumns(
-        {"tree": F.explode(F.sequence(F.lit(0), trees(F.col("size")) - 1)), "visits": F.lit(1)}
-    )
+    visitors = visitors.withColumns({"tree": F.explode(F.sequence(F.lit(0), trees(F.col("size")) - 1)), "visits": F.lit(1)})
     both = members.select(*rows).union(visitors.select(*rows))
     both = both.repartition("cell", "tree").sortWithinPartitions("cell", "tree", "visits")
 
@@ -277,11 +279,12 @@ def unjoined_pairs(listed: DataFrame, cells: DataFrame, joined: DataFrame, descr
     """(a, b): sets of different classes that list the same shingle and may be similar enough."""
     classes = joined.select("node", F.col("component").alias("class"))
     of_centre = classes.select(F.col("node").alias("cell"), F.col("class").alias("centre_class"))
-    sizes = cells.groupBy("cell").agg(F.count("*").alias("size"))
+    sizes = stored(cells.groupBy("cell").agg(F.count("*").alias("size")), "cell-sizes")
     cells = stored(cells.join(sizes, "cell"), "cells")
     strangers = with_small(with_small(cells, classes, "node", "left"), of_centre, "cell", "left")
     strangers = strangers.filter(F.coalesce("class", "node") != F.coalesce("centre_class", "cell"))
-    guests = stored(visits(listed, cells).union(strangers.select("node", "cell")).distinct(), "visits")
+    guests = with_small(visits(listed, cells).union(strangers.select("node", "cell")).distinct(), sizes, "cell", "left")
+    guests = stored(guests.select("node", "cell", F.coalesce("size", F.lit(1)).alias("size")), "visits")
     nodes = stored(guests.select("node").union(guests.select(F.col("cell").alias("node"))).union(cells.select("node")).distinct(), "visited")
     known = with_small(described.filter("counts is not null").select("node", "counts"), nodes, "node")
     known = known.groupBy("node").agg(F.first("counts").alias("counts"))
@@ -300,7 +303,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     docs = docs.select(key, F.col("text").cast("string"))
     common = common_shingles(docs.select("text"))
     described = stored(describe(docs, key), "described")
-    firsts = described.filter("node is not null").groupBy("node").agg(F.min(key).alias(key))
+    firsts = described.filter("node is not null").groupBy("node").agg(F.min(key).alias(key), F.first("n_shingles").alias("size"))
+    firsts = stored(firsts, "sets")
     listed = stored(meetings(describe_listed(docs, common)), "meetings")
     cells = stored(centres(listed), "centres")
     links = stored(linked(cells.select(F.col("node").alias("a"), F.col("cell").alias("b")), docs, firsts, key), "links")
