@@ -147,6 +147,13 @@ def test_url_rules_and_reputation(spark):
     assert filter_urls(pages.limit(0), rules).count() == 0
 
 
+def test_hosts_with_few_blocked_pages_stay_allowed(spark):
+    urls = [f"http://{host}.net/{'es' if n < blocked else 'en'}/{n}" for host, blocked in (("clean", 3), ("bad", 57)) for n in range(60)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = filter_urls(pages, (("block", "net/es/"),)).filter("rule is null").select("host", "verdict").distinct().collect()
+    assert {tuple(r) for r in found} == {("clean.net", "allow"), ("bad.net", "block")}
+
+
 def test_fingerprints_estimate_and_merge(spark):
     a, b = some_texts(2, 8)
     long = " ".join(some_texts(40, 9))

@@ -1,7 +1,8 @@
 """URL filtering by rules and by the reputation of hosts.
 
-Rules decide the pages that they fit. For all others, the pages that rules decided
-serve as labelled outcomes: the share of blocked pages of a host is estimated with a
+Rules decide the pages that they fit. All others go by their host: a page that a rule
+blocks counts as bad and every other page as good, so that a host is judged by how
+much of it is blocked. The share of bad pages of a host is estimated with a
 beta prior around its registered domain's share, that one with a prior around its
 public suffix's, and that one around the share of all pages. How strong each prior is
 follows from how much the shares differ (empirical Bayes). Everything is built-in
@@ -108,7 +109,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, limi
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     urls = urls.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     blocked = F.col("rule").isin([rule for verdict, rule in rules if verdict == BLOCK])
-    hosts = reputation(urls.select("host", blocked.cast("int").alias("bad")))
+    bad = F.coalesce(blocked, F.lit(False)).cast("int")  # a page that no rule fits is no evidence against its host
+    hosts = reputation(urls.select("host", bad.alias("bad")))
     bad_hosts = hosts.select("host", (F.col("rate") - bound * F.col("spread") > limit).alias("bad_host"))
     block = F.coalesce(blocked, F.col("bad_host"))
     return urls.join(bad_hosts, "host", "left").select(
