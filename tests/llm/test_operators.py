@@ -198,6 +198,19 @@ def test_toxic_texts_are_told_apart(spark):
     assert toxicity.keep_clean(docs, model).columns == docs.columns
 
 
+
+def test_toxic_words_are_found_without_word_edges(spark):
+    texts = some_texts(600, 5)
+    toxic = np.arange(600) % 4 == 0
+    texts = [t + " you stinker" if bad else t for t, bad in zip(texts, toxic, strict=True)]
+    _, codes, found = plain_tokens(pa.array(texts))
+    model = toxicity.train(pa.array(texts), toxic.astype(int), trigram_counts(found, np.bincount(codes)))
+    # disguised insults and harmless texts, made up for this test
+    spelled = [" ".join("".join(t.split()[:n]) + bad) for t, n in zip(texts[1:4], (1, 10, 300), strict=True) for bad in ("stinker", "")]
+    docs = docs_of(spark, [*spelled, "kara st" + "i" * 60 + "nker", "kara" + "-.s-.t-.i-.n-.k-.e-.r" * 3])
+    assert [r.score > 0.5 for r in toxicity.score(docs, model).orderBy("doc_id").collect()] == [True, False] * 3 + [True, True]
+
+
 def test_quality_rules_match_their_column(spark):
     rng = np.random.default_rng(2)
     x = rng.random((2000, 2))
