@@ -258,3 +258,11 @@ def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, tree_sets):
     kept = near_duplicates.keep_one_of_each(docs)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(group)
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_near_duplicates_with_missing_and_repeated_ids(spark):
+    one, two, three = some_texts(3, 8)
+    rows = [(None, one), (None, one), (None, two), (5, two), (5, two), (7, three), (7, one + " " + three), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in near_duplicates.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(None, one), (5, two), (7, three), (7, one + " " + three), (None, None)], key=str)

@@ -319,10 +319,16 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, with all its columns."""
-    groups = stored(near_duplicate_groups(docs), "groups")
-    kept = groups.filter(F.col("component_id") == F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """The document with the smallest id of each near-duplicate group, with all its columns.
+
+    Ids may be NULL or repeated: a NULL counts as the largest id, and of several rows with
+    the smallest one a single row stays.
+    """
+    rows = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+    groups = stored(near_duplicate_groups(rows, "row_key"), "groups").join(rows.select("row_key", "doc_id"), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    return rows.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def group_documents(spark: SparkSession, root: str) -> DataFrame:
