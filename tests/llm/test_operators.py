@@ -132,6 +132,13 @@ def test_packed_ids_are_those_of_the_tokenizer(spark):
         for at in range(0, len(ids), 64):
             want[i, at // 64] = (at, len(ids[at : at + 64]), crc32(ids[at : at + 64].tobytes()))
     assert found == want
+    sequences = {}
+    for r in rows:
+        sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    for places in map(sorted, sequences.values()):
+        ends = np.cumsum([n for _, n in places])
+        assert [at for at, _ in places] == [0, *ends[:-1]] and ends[-1] <= 64
+    assert len(sequences) <= 1.02 * sum(r.length for r in rows) / 64 + 1
 
 
 def test_url_rules_and_reputation(spark):

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklake.llm import bin_packing, tables
-from tracklake.llm.tokens import WordTokenizer
-from tracklake.llm.words import small_batches
+from tracklake.llm.tokens import WordEndEncoder
 from tracklake.sources.workspace import scratch_path
 
 LENGTH = 2048
@@ -32,27 +31,24 @@ def cut_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFra
     Rows: doc_id, piece, start, length, ids_crc32, and part and nth, which number the
     pieces of each length that one task made.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth"]
 
     def run(batches):
-        encoder = WordTokenizer(shared.value)
+        if "encoder" not in shared.value:  # a broadcast value lives as long as its worker process
+            shared.value["encoder"] = WordEndEncoder(shared.value["tokenizer"])
+        encoder = shared.value["encoder"]
         part, made = TaskContext.get().partitionId(), [0] * (length + 1)
-        for batch in small_batches(batches):
-            ids, starts = encoder.encode(batch.column(1))
+        for batch in batches:
             rows = []
-            for doc, (begin, end) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True)):
-                for piece, at in enumerate(range(begin, end + 1, length)):
-                    size = min(length, end + 1 - at)
-                    sum_ = crc32(ids[at : min(at + size, end)])
-                    if at + size > end:
-                        sum_ = crc32(END.to_bytes(4, "little"), sum_)
-                    rows.append((doc, piece, at - begin, size, sum_, made[size]))
-                    made[size] += 1
-            doc, piece, start, size, sums, nth = np.array(rows, np.int64).reshape(-1, 6).T
-            yield pa.record_batch(
-                [batch.column(0).take(pa.array(doc)), pa.array(piece, pa.int32()), *map(pa.array, (start, size, sums)), pa.array(np.full(len(doc), part)), pa.array(nth)],
-                ["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth"],
-            )
+            for doc, text in enumerate(batch.column(1)):
+                ids = np.append(encoder.encode(text.as_py() or ""), np.array([END], "<u4"))
+                for piece, at in enumerate(range(0, len(ids), length)):
+                    own = ids[at : at + length]
+                    rows.append((doc, piece, at, len(own), crc32(own), part, made[len(own)]))
+                    made[len(own)] += 1
+            doc, piece, *others = np.array(rows, np.int64).reshape(-1, 7).T
+            yield pa.record_batch([batch.column(0).take(pa.array(doc)), pa.array(piece, pa.int32()), *map(pa.array, others)], names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(

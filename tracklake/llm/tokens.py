@@ -1,4 +1,4 @@
-"""Token ids of whole Arrow batches, encoding each distinct word once."""
+"""Token ids of a BPE tokenizer with word ends, given by its JSON definition."""
 
 from __future__ import annotations
 
@@ -6,72 +6,47 @@ import json
 import re
 
 import numpy as np
-import pyarrow as pa
 
-from tracklake.llm.words import Memo, split_batch
+from tracklake.llm.byte_tokens import byte_of_character
 
-#: Letters, then ASCII punctuation: such a word's ids are those of the two parts.
-_PLAIN = re.compile(r"([^\W\d_]+)([!-/:-@\[-^`{-~]*)")
+_END = "\0"  # stands for the end of a word
+_LETTERS = "a-zªµºß-öø-ÿā-ſ"
+_NUMBERS = "0-9²³¹¼-¾"
+_SPACES = " \t\n\r\xa0"
+#: A word, number or run of marks, as the tokenizer cuts lower-cased text, and the white space after it.
+_PART = re.compile(f"('s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^{_SPACES}{_LETTERS}{_NUMBERS}]+)[{_SPACES}]*")
+#: Characters that the classes above don't cover, or that change when a text is normalised.
+_OTHER = re.compile("[^\t\n\r -~\xa0-įı-ſ‐-‧€]")
 
 
-class WordTokenizer:
-    """A tokenizer whose tokens never span white space, from its JSON definition."""
+class WordEndEncoder:
+    """The ids that the tokenizer gives for a text, found several times faster for Latin script.
 
-    def __init__(self, definition: str) -> None:
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.last = np.zeros(max(vocabulary.values()) + 1, bool)  # whether an id ends a word
-        for token, n in vocabulary.items():
-            self.last[n] = bool(suffix) and token.endswith(suffix)
-        self.parts = Memo(self._encode_parts)
-        self.words = Memo(self._encode_words)
-
-    def _one_by_one(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    The vocabulary's ids follow the order in which its pairs are merged, so that they
+    serve as ranks once the end of a word is a byte of its own. Texts with characters of
+    other scripts, or with the tokenizer's special strings, go through the tokenizer itself.
+    """
 
-    def _encode_parts(self, parts: list[str]) -> list[bytes]:
-        """Many words are encoded as one text, and cut where an id ends a word."""
-        out: list[bytes] = []
-        groups = [parts[at : at + 200] for at in range(0, len(parts), 200)]
-        for group, found in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False), strict=True):
-            ids = np.array(found.ids, "<u4")
-            ends = np.flatnonzero(self.last[ids]) + 1
-            if len(ends) == len(group) and ends[-1] == len(ids):
-                raw = ids.tobytes()
-                out += [raw[4 * a : 4 * b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
-            else:
-                out += self._one_by_one(group)
-        return out
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        letters, marks, plain, others = [], [], [], []
-        for n, word in enumerate(words):
-            found = _PLAIN.fullmatch(word)
-            if found:
-                plain.append(n)
-                letters.append(found[1])
-                marks.append(found[2])
-            else:
-                others.append(n)
-        out: list[bytes] = [b""] * len(words)
-        known = dict(zip(set(marks), self._one_by_one(list(set(marks))), strict=True))
-        for n, ids, mark in zip(plain, self.parts.of(letters), marks, strict=True):
-            out[n] = ids + known[mark]
-        for n, ids in zip(others, self._one_by_one([words[n] for n in others]), strict=True):
-            out[n] = ids
-        return out
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """(ids, starts): text i has ids[starts[i]:starts[i + 1]]; a NULL text has none."""
-        starts, codes, words = split_batch(texts)
-        encoded = self.words.of(words.to_pylist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        ids = np.frombuffer(b"".join(encoded), "<u4")
-        begin = np.cumsum(sizes) - sizes
-        after = np.append(0, np.cumsum(sizes[codes]))
-        place = np.arange(after[-1]) + np.repeat(begin[codes] - after[:-1], sizes[codes])
-        return ids[place], after[starts]
+    def __init__(self, definition: str) -> None:
+        import tiktoken
+
+        tokenizer = json.loads(definition)
+        suffix = tokenizer["model"]["end_of_word_suffix"]
+        special = [re.escape(t["content"]) for t in tokenizer["added_tokens"]]
+        self.definition, self.tokenizer = definition, None
+        self.special = re.compile("|".join(special) or r"(?!)")
+        byte_of, ranks = byte_of_character(), {}
+        for token, n in tokenizer["model"]["vocab"].items():
+            if not self.special.fullmatch(token):
+                word = token.removesuffix(suffix)
+                ranks[bytes(byte_of[c] for c in word) + _END.encode() * (word != token)] = n
+        self.fast = tiktoken.Encoding("word-ends", pat_str=f"[^{_END}]+{_END}", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        if not _OTHER.search(text) and not self.special.search(text):
+            return self.fast.encode_to_numpy(_PART.sub(rf"\1{_END}", text.lower().lstrip(_SPACES))).astype("<u4")
+        if self.tokenizer is None:
+            from tokenizers import Tokenizer
+
+            self.tokenizer = Tokenizer.from_str(self.definition)
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
