@@ -14,8 +14,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tracklake.llm import bin_packing, decontamination, language, license_scan, near_duplicates, quality_rules, sequence_packing, toxicity
+from tracklake.llm import bin_packing, decontamination, language, license_scan, near_duplicates, quality_rules, sequence_packing, tables, toxicity
 from tracklake.llm.chat_format import CONTROL, TEMPLATE, format_conversations, read_back
+from tracklake.llm.components import stored
 from tracklake.llm.chat_template import Template, TemplateError
 from tracklake.llm.deobfuscation import Decoder, plain_tokens, trigram_counts
 from tracklake.llm.fingerprints import containment, distinct_shingles, fingerprint, merge, resemblance
@@ -205,7 +206,6 @@ def test_toxic_texts_are_told_apart(spark):
     assert toxicity.keep_clean(docs, model).columns == docs.columns
 
 
-
 def test_toxic_words_are_found_without_word_edges(spark):
     texts = some_texts(600, 5)
     toxic = np.arange(600) % 4 == 0
@@ -238,9 +238,34 @@ def test_languages(spark):
     assert {r.doc_id for r in language.keep_identified(docs, model).collect()} == {0, 1}
 
 
-@pytest.mark.parametrize("tree_sets", [near_duplicates.TREE_SETS, 2])  # the latter splits cells into many trees
+def test_without_labelled_texts_no_language_is_told(spark):
+    docs = spark.createDataFrame([(1, "kara losu", None), (2, None, "aa")], "doc_id long, text string, lang string")
+    for rows in (docs, docs.limit(0)):
+        model = language.train_on(rows)
+        assert [tuple(r) for r in language.identify(docs, model).orderBy("doc_id").collect()] == [(1, "und", 0.0), (2, "und", 0.0)]
+        assert language.keep_identified(docs, model).count() == 0
+
+
+def test_samples_of_very_large_tables_are_not_empty(spark):
+    rows = spark.range(200_000)
+    assert 700 < rows.filter(tables.chosen("id", 5 * 10**9, 10**12)).count() < 1300
+    assert 5 < rows.filter(tables.chosen("id", 10**8, 10**12)).count() < 60
+    assert tables.about(rows, "id", 10**6).count() == 200_000 and 800 < tables.about(rows, "id", 1000).count() < 1200
+
+
+def test_near_copies_give_as_many_links_as_copies(spark, monkeypatch):
+    found = []
+    monkeypatch.setattr(near_duplicates, "look_up", lambda *args, look=near_duplicates.look_up: found.append(stored(look(*args), "found")) or found[-1])
+    for copies in (100, 400):
+        rng, base = random.Random(4), some_texts(1, 11)[0].split() * 3
+        texts = [" ".join(rng.choice(WORDS) if rng.random() < 0.03 else w for w in base) for _ in range(copies)]
+        near_duplicates.near_duplicate_groups(docs_of(spark, texts)).count()
+        assert found[-1].count() < 2 * copies
+
+
+@pytest.mark.parametrize("tree_sets", [near_duplicates.TREE_SHINGLES, 200])  # the latter splits cells into many trees
 def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, tree_sets):
-    monkeypatch.setattr(near_duplicates, "TREE_SETS", tree_sets)
+    monkeypatch.setattr(near_duplicates, "TREE_SHINGLES", tree_sets)
     rng = random.Random(6)
     texts = list(ODD)
     for base in some_texts(12, 7):

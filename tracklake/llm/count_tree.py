@@ -10,6 +10,7 @@ from __future__ import annotations
 import numpy as np
 
 NODE = 16  # entries of a node
+GROUPS = 512  # of a count vector
 
 
 class CountTree:
@@ -40,3 +41,50 @@ class CountTree:
                 at = (at[:, None] * NODE + np.arange(NODE)).ravel()
                 at = at[at < len(self.levels[depth - 1][0])]
         return self.order[at]
+
+
+def count_vector(elements: np.ndarray) -> np.ndarray:
+    return np.bincount((elements % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32)
+
+
+class SetTree:
+    """Sets of hashes in classes, found by Jaccard similarity; a link merges the classes of the sets that it joins."""
+
+    def __init__(self, share: float) -> None:
+        self.share = share
+        self.nodes: list[int] = []
+        self.sets: list[np.ndarray] = []
+        self.first: list[int] = []  # the classes given
+        self.tree: CountTree | None = None
+        self.merged: dict[int, int] = {}
+
+    def add(self, node: int, elements: np.ndarray, of: int) -> None:
+        """Add a set, before the first search."""
+        self.nodes.append(node)
+        self.sets.append(elements)
+        self.first.append(of)
+
+    def _now(self, of: int) -> int:
+        while of in self.merged:
+            of = self.merged[of]
+        return of
+
+    def link(self, elements: np.ndarray, of: int) -> list[int]:
+        """Nodes of similar sets, one for each other class that the given set's class can be linked to."""
+        if self.tree is None:
+            if not self.nodes:
+                return []
+            self.now = np.array(self.first)
+            self.tree = CountTree(np.array([count_vector(s) for s in self.sets]), self.now)
+        own, found = self._now(of), []
+        for other in self.tree.near(count_vector(elements), of, self.share):
+            if self.now[other] == own:
+                continue
+            theirs = self.sets[other]
+            at = np.searchsorted(theirs, elements)
+            both = np.count_nonzero(theirs[np.minimum(at, len(theirs) - 1)] == elements)
+            if 100 * both >= round(100 * self.share) * (len(theirs) + len(elements) - both):
+                found.append(self.nodes[other])
+                self.merged[int(self.now[other])] = own
+                self.now[self.now == self.now[other]] = own
+        return found

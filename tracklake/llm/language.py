@@ -37,6 +37,8 @@ class LanguageModel:
     least: float  # a text whose score is lower is rejected
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
+        if not self.languages:
+            return np.zeros((len(texts), 1))
         total, count = subword_sums(texts, self.logits)
         return softmax((total / np.maximum(count, 1)[:, None] + self.bias) * self.scale)
 
@@ -74,9 +76,10 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, reject: float =
     Each text is used whole, and once more as a few of its words, so that short
     texts are learned too. A tenth of the texts is kept to fit the scale of the
     scores and the rejection limit, below which a share ``reject`` of them falls.
+    Without texts, the model knows no language and rejects every text.
     """
     if not texts:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.zeros((1 << BITS, 0), np.float32), np.zeros(0, np.float32), 1.0, 1.0)
     rng = np.random.default_rng(seed)
     languages = sorted(set(labels))
     target = np.array([languages.index(x) for x in labels])
@@ -134,7 +137,8 @@ def train_on(rows: DataFrame, key: str = "doc_id", most: int = SAMPLE) -> Langua
 def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id") -> DataFrame:
     """(key, lang_pred, score) of each row of ``docs``, from its ``text``.
 
-    A text that is NULL or has no letter gets ``und`` and a score of 0. Other
+    A text that is NULL or has no letter gets ``und`` and a score of 0, and so does
+    every text if the model knows no language. Other
     columns of ``docs`` are neither read nor returned; repeated rows stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -144,7 +148,7 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id") -> Data
         for batch in small_batches(batches):
             texts = batch.column(1)
             chances = model.probabilities(texts)
-            letters = has_letter(texts)
+            letters = has_letter(texts) & bool(model.languages)
             best = chances.argmax(axis=1)
             names = [model.languages[b] if ok else UNKNOWN for b, ok in zip(best, letters, strict=True)]
             score = np.where(letters, chances.max(axis=1), 0.0)

@@ -9,8 +9,9 @@ Two texts link when their sets of distinct five-word shingles have a similarity
    cell's centre. This already joins most copies of a text.
 3. Each cell's sets are indexed by an R-tree over count vectors (shingles by hashed
    group), which bounds how much two sets can share. Sets that did not join their own
-   centre, and sets listed beside a set of another cell, are looked up there, and the
-   pairs that the tree leaves are compared exactly.
+   centre, and sets listed beside a set of another cell, are looked up there. What the
+   tree leaves is compared exactly on the spot, and classes of sets merge as links are
+   found, so that each link given joins two classes.
 
 No step emits all pairs of a group or gathers one in memory: copies that are joined
 already are passed over, and large cells are split into trees of a bounded size.
@@ -25,14 +26,14 @@ from pyspark.sql import functions as F
 
 from tracklake.llm import tables
 from tracklake.llm.components import connected_components, stored
-from tracklake.llm.count_tree import CountTree
+from tracklake.llm.count_tree import GROUPS, SetTree
 from tracklake.llm.shingles import shingle_hashes
 from tracklake.llm.words import small_batches
 
 SHARE = 0.75
-GROUPS = 512  # of a count vector
-TREE_SETS = 4096  # in one tree, about
-SOME = 4  # one in so many listed shingles helps to choose centres
+TREE_SHINGLES = 1 << 21  # of all sets in one tree, about; a small set counts as one of GROUPS
+SOME = 4  # one in so many listed shingles helps to choose centres, but all of small sets
+SMALL = 128  # shingles of a small set
 COMMON = 1 << 21  # a shingle is common if it makes up more than one in so many of all
 BROADCAST_ROWS = 1_000_000  # ids sent to every task at most; larger tables are shuffled
 
@@ -51,11 +52,13 @@ def common_shingles(texts: DataFrame) -> np.ndarray:
     size = 4 * COMMON
 
     def run(batches):
-        total = np.zeros(size, np.int64)
+        total = np.zeros(size, np.uint32)
         for batch in small_batches(batches):
-            total += np.bincount((shingle_hashes(batch.column(0))[0] % np.uint64(size)).astype(np.int64), minlength=size)
+            places, n = np.unique(shingle_hashes(batch.column(0))[0] % np.uint64(size), return_counts=True)
+            total[places.astype(np.int64)] += n.astype(np.uint32)
         found = np.flatnonzero(total > max(4, total.sum() / (2 * COMMON)))
-        yield pa.record_batch([pa.array(np.append(found, -1)), pa.array(np.append(total[found], total.sum()))], ["place", "n"])
+        n = np.append(total[found], total.sum()).astype(np.int64)
+        yield pa.record_batch([pa.array(np.append(found, -1)), pa.array(n)], ["place", "n"])
 
     counts = stored(texts.mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")), "common-shingles")
     total = counts.filter("place = -1").first()
@@ -69,35 +72,17 @@ def set_hash(shingles: np.ndarray) -> int:
 
 
 def describe(docs: DataFrame, key: str) -> DataFrame:
-    """(key, node, n_shingles, counts) of each row.
-
-    ``node`` names the set, and is NULL for an empty one. ``counts`` is its count vector,
-    one byte a count or four if one is larger, given once for equal sets of a task.
-    """
+    """(key, node, n_shingles) of each row; ``node`` names the set, and is NULL for an empty one."""
 
     def run(batches):
-        seen: set[int] = set()
         for batch in small_batches(batches):
             hashes, bounds = shingle_hashes(batch.column(1))
-            nodes, sizes, counts = [], [], []
-            for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-                own = np.unique(hashes[start:end])
-                node = set_hash(own) if len(own) else None
-                nodes.append(node)
-                sizes.append(len(own))
-                if node is None or node in seen:
-                    counts.append(None)
-                    continue
-                seen.add(node)
-                vector = np.bincount((own % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
-                counts.append(vector.astype("u1" if vector.max() < 256 else "<u4").tobytes())
-            yield pa.record_batch(
-                [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(counts, pa.binary())],
-                [key, "node", "n_shingles", "counts"],
-            )
+            sets = [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            nodes, sizes = [set_hash(own) if len(own) else None for own in sets], [len(own) for own in sets]
+            yield pa.record_batch([batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64())], [key, "node", "n_shingles"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, "text").mapInArrow(run, f"`{key}` {kind}, node long, n_shingles long, counts binary")
+    return docs.select(key, "text").mapInArrow(run, f"`{key}` {kind}, node long, n_shingles long")
 
 
 def describe_listed(docs: DataFrame, common: np.ndarray) -> DataFrame:
@@ -183,18 +168,20 @@ def linked(pairs: DataFrame, docs: DataFrame, firsts: DataFrame, key: str) -> Da
 
 
 def centres(listed: DataFrame) -> DataFrame:
-    """(node, cell): the set that each set is compared with first, from some of the rows (shingle, node).
+    """(node, cell): the set that each set is compared with first, from rows (shingle, node, place).
 
     Of the sets that list a shingle, the one that meets most others leads; a set follows
-    the leader of most of its shingles. A text that others were copied from leads them.
+    the leader of most of its shingles, of more than one if it has many. A text that
+    others were copied from leads them.
     """
-    some = stored(listed.select("shingle", "node").filter(F.pmod(F.xxhash64("shingle"), F.lit(SOME)) == 0), "some-meetings")
+    listed = listed.select("shingle", "node", (F.shiftright("place", 32) < SMALL).alias("small"))
+    some = stored(listed.filter((F.pmod(F.xxhash64("shingle"), F.lit(SOME)) == 0) | F.col("small")), "some-meetings")
     met = some.groupBy("shingle").agg(F.count("*").alias("n"))
-    ranks = some.join(met, "shingle").groupBy("node").agg(F.sum("n").alias("met"))
+    ranks = some.join(met, "shingle").groupBy("node").agg(F.sum("n").alias("met"), (F.first("small") & (F.count("*") <= SOME)).alias("few"))
     ranked = stored(some.join(ranks, "node"), "ranked")
     leaders = ranked.groupBy("shingle").agg(F.max_by("node", F.struct("met", "node")).alias("cell"))
-    ways = ranked.join(leaders, "shingle").filter("node != cell").groupBy("node", "cell").agg(F.count("*").alias("n"))
-    return ways.filter("n > 1").groupBy("node").agg(F.max_by("cell", F.struct("n", "cell")).alias("cell"))
+    ways = ranked.join(leaders, "shingle").filter("node != cell").groupBy("node", "cell").agg(F.count("*").alias("n"), F.first("few").alias("few"))
+    return ways.filter("n > 1 or few").groupBy("node").agg(F.max_by("cell", F.struct("n", "cell")).alias("cell"))
 
 
 def visits(listed: DataFrame, cells: DataFrame) -> DataFrame:
@@ -231,67 +218,64 @@ def visits(listed: DataFrame, cells: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "node long, cell long").distinct()
 
 
-def look_up(members: DataFrame, visitors: DataFrame) -> DataFrame:
-    """(a, b): visitors and members of the same cell that may be similar enough, of different classes.
+def destinations(listed: DataFrame, cells: DataFrame, joined: DataFrame, firsts: DataFrame, key: str) -> DataFrame:
+    """(key, node, class, to): the sets that take part in a search, and the trees that each is sent to.
 
-    Both inputs have (node, cell, size, class, counts), where ``size`` is that of the cell.
+    ``to`` has (cell, tree, visits): one tree of its own cell that holds the set, and all
+    trees of each cell that it is looked up in.
     """
-    trees = lambda size: F.ceil(size / TREE_SETS).cast("int")
-    rows = ["cell", "tree", "visits", "node", "class", "counts"]
-    members = members.withColumns({"tree": F.pmod(F.xxhash64("node"), trees(F.col("size"))).cast("int"), "visits": F.lit(0)})
-    visitors = visitors.withColumns({"tree": F.explode(F.sequence(F.lit(0), trees(F.col("size")) - 1)), "visits": F.lit(1)})
-    both = members.select(*rows).union(visitors.select(*rows))
-    both = both.repartition("cell", "tree").sortWithinPartitions("cell", "tree", "visits")
-
-    def vectors(column: list[bytes]) -> np.ndarray:
-        return np.array([np.frombuffer(c, "u1" if len(c) == GROUPS else "<u4") for c in column], np.int32)
-
-    def run(batches):
-        place, held, tree = None, [], None
-        for batch in batches:
-            for rows in small_batches([batch], 2000):
-                cells, numbers, kinds, nodes, classes = (c.to_numpy() for c in rows.columns[:5])
-                counts = vectors(rows.column(5).to_pylist())
-                change = (cells[1:] != cells[:-1]) | (numbers[1:] != numbers[:-1]) | (kinds[1:] != kinds[:-1])
-                cuts = [0, *(np.flatnonzero(change) + 1).tolist(), len(cells)]
-                found = [np.zeros((0, 2), np.int64)]
-                for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-                    if (cells[start], numbers[start]) != place:
-                        place, held, tree = (cells[start], numbers[start]), [], None
-                    if not kinds[start]:
-                        held.append((counts[start:end], classes[start:end], nodes[start:end]))
-                        continue
-                    if tree is None:
-                        if not held:
-                            continue
-                        own, of, names = (np.concatenate(x) for x in zip(*held, strict=True))
-                        tree = CountTree(own, of)
-                    for n in range(start, end):
-                        near = names[tree.near(counts[n], classes[n], SHARE)]
-                        found.append(np.column_stack([np.full(len(near), nodes[n]), near]))
-                pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
-                yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-
-    return both.mapInArrow(run, "a long, b long").distinct()
-
-
-def unjoined_pairs(listed: DataFrame, cells: DataFrame, joined: DataFrame, described: DataFrame) -> DataFrame:
-    """(a, b): sets of different classes that list the same shingle and may be similar enough."""
     classes = joined.select("node", F.col("component").alias("class"))
     of_centre = classes.select(F.col("node").alias("cell"), F.col("class").alias("centre_class"))
-    sizes = stored(cells.groupBy("cell").agg(F.count("*").alias("size")), "cell-sizes")
+    shingles = with_small(firsts.select("node", F.col("size").alias("shingles")), cells, "node")
+    sizes = stored(shingles.groupBy("cell").agg(F.sum(F.greatest("shingles", F.lit(GROUPS))).alias("size")), "cell-sizes")
     cells = stored(cells.join(sizes, "cell"), "cells")
     strangers = with_small(with_small(cells, classes, "node", "left"), of_centre, "cell", "left")
     strangers = strangers.filter(F.coalesce("class", "node") != F.coalesce("centre_class", "cell"))
     guests = with_small(visits(listed, cells).union(strangers.select("node", "cell")).distinct(), sizes, "cell", "left")
     guests = stored(guests.select("node", "cell", F.coalesce("size", F.lit(1)).alias("size")), "visits")
-    nodes = stored(guests.select("node").union(guests.select(F.col("cell").alias("node"))).union(cells.select("node")).distinct(), "visited")
-    known = with_small(described.filter("counts is not null").select("node", "counts"), nodes, "node")
-    known = known.groupBy("node").agg(F.first("counts").alias("counts"))
-    known = stored(with_small(known, classes, "node", "left").withColumn("class", F.coalesce("class", "node")), "vectors")
-    homes = with_small(known, cells, "node", "left").withColumns({"cell": F.coalesce("cell", "node"), "size": F.coalesce("size", F.lit(1))})
-    homes = with_small(homes, stored(guests.select("cell").distinct(), "visited-cells"), "cell")
-    return look_up(homes, guests.join(known, "node"))
+    visited = stored(guests.select("cell", "size").distinct(), "visited-cells")
+    homes = with_small(cells.select("node", "cell"), visited, "cell").select("node", "cell", "size")
+    alone = visited.join(cells.select(F.col("node").alias("cell")), "cell", "left_anti").select(F.col("cell").alias("node"), "cell", "size")
+    homes = homes.union(alone)
+    trees = F.ceil(F.col("size") / TREE_SHINGLES).cast("int")
+    own = F.pmod(F.xxhash64("node"), trees).cast("int")
+    held = homes.select("node", F.struct("cell", own.alias("tree"), F.lit(0).alias("visits")).alias("to"))
+    sent = guests.select("node", "cell", F.explode(F.sequence(F.lit(0), trees - 1)).alias("tree"))
+    sent = sent.select("node", F.struct("cell", "tree", F.lit(1).alias("visits")).alias("to"))
+    to = held.union(sent).groupBy("node").agg(F.collect_list("to").alias("to"))
+    named = with_small(to, classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    return stored(firsts.select(key, "node").join(named, "node").select(key, "node", "class", "to"), "destinations")
+
+
+def look_up(docs: DataFrame, placed: DataFrame, key: str) -> DataFrame:
+    """Links (a, b) between sets looked up in trees and the sets there; each joins two classes of sets of the tree."""
+
+    def make_sets(batches):
+        for batch in small_batches(batches):
+            hashes, bounds = shingle_hashes(batch.column(3))
+            sets = [np.unique(hashes[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            yield pa.record_batch([*batch.columns[:3], pa.array(sets, pa.binary())], ["node", "class", "to", "shingles"])
+
+    def search(batches):
+        place, tree = None, None
+        for batch in small_batches(batches):
+            found = []
+            for *now, visits, node, of, shingles in zip(*(batch.column(n).to_pylist() for n in range(5)), batch.column(5), strict=True):
+                if now != place:
+                    place, tree = now, SetTree(SHARE)
+                own = np.frombuffer(shingles.as_py(), np.uint64)
+                if visits:
+                    found += [(node, other) for other in tree.link(own, of)]
+                else:
+                    tree.add(node, own, of)
+            a, b = np.array(found, np.int64).reshape(-1, 2).T
+            yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
+
+    texts = with_small(docs, placed, key).select("node", "class", "to", "text")
+    sets = texts.mapInArrow(make_sets, "node long, class long, to array<struct<cell: long, tree: int, visits: int>>, shingles binary")
+    rows = sets.select(F.explode("to").alias("to"), "node", "class", "shingles").select("to.*", "node", "class", "shingles")
+    rows = rows.repartition("cell", "tree").sortWithinPartitions("cell", "tree", "visits")
+    return rows.mapInArrow(search, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -309,8 +293,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     cells = stored(centres(listed), "centres")
     links = stored(linked(cells.select(F.col("node").alias("a"), F.col("cell").alias("b")), docs, firsts, key), "links")
     joined = stored(connected_components(links), "joined")
-    more = stored(unjoined_pairs(listed, cells, joined, described), "candidates")
-    more = linked(more, docs, firsts, key)
+    more = look_up(docs, destinations(listed, cells, joined, firsts, key), key)
     groups = stored(connected_components(links.union(more)), "components")
     rows = described.select(key, "n_shingles", "node").join(groups, "node", "left")
     rows = rows.withColumn("component", F.coalesce("component", "node"))
@@ -324,11 +307,14 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Ids may be NULL or repeated: a NULL counts as the largest id, and of several rows with
     the smallest one a single row stays.
     """
-    rows = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
-    groups = stored(near_duplicate_groups(rows, "row_key"), "groups").join(rows.select("row_key", "doc_id"), "row_key")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
-    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
-    return rows.join(kept, "row_key", "left_semi").select(*docs.columns)
+    own = "row_key"
+    while own in docs.columns:
+        own += "_"
+    rows = stored(docs.withColumn(own, F.monotonically_increasing_id()), "rows")
+    groups = stored(near_duplicate_groups(rows, own), "groups").join(rows.select(own, "doc_id"), own)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", own))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select(F.col("first")[own].alias(own))
+    return rows.join(kept, own, "left_semi").select(*docs.columns)
 
 
 def group_documents(spark: SparkSession, root: str) -> DataFrame:

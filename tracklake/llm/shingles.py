@@ -9,29 +9,34 @@ import pyarrow.compute as pc
 from tracklake.llm.subwords import mix, word_bytes
 
 WIDTH = 5
+CHUNK = 1 << 20  # bytes hashed at once, about
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _PLACES = mix(np.arange(1, WIDTH + 1, dtype=np.uint64)) | np.uint64(1)
 #: Lower-cases A-Z; 0 for white space, else the byte plus one.
-_BYTES = np.array([0 if c in b" \t\n\r\x0b\x0c" else c + 33 if 65 <= c <= 90 else c + 1 for c in range(256)], np.uint64)
+_CODES = np.array([0 if c in b" \t\n\r\x0b\x0c" else c + 33 if 65 <= c <= 90 else c + 1 for c in range(256)], np.uint64)
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, starts) of the words between white space; a NULL text has none."""
     data, starts = word_bytes(pc.fill_null(texts, ""))
-    values = _BYTES[data]
-    inside = values != 0
+    inside = (_CODES != 0)[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     heads = starts[:-1][np.diff(starts) > 0]
     first[heads] = inside[heads]
     begin = np.flatnonzero(first)
     counts = np.searchsorted(begin, starts)
-    if not len(begin):
-        return np.zeros(0, np.uint64), counts
-    sizes = np.diff(np.append(begin, len(data)))
-    place = np.arange(begin[0], len(data)) - np.repeat(begin, sizes)
-    powers = np.cumprod(np.full(int(place.max()) + 1, _ODD))
-    return mix(np.add.reduceat(values[begin[0] :] * powers[place], begin - begin[0])), counts
+    ends = np.append(begin, len(data))
+    hashes, at = np.zeros(len(begin), np.uint64), 0
+    while at < len(begin):
+        after = max(at + 1, int(np.searchsorted(begin, begin[at] + CHUNK)))
+        values = _CODES[data[begin[at] : ends[after]]]
+        sizes = np.diff(ends[at : after + 1])
+        place = np.arange(len(values)) - np.repeat(begin[at:after] - begin[at], sizes)
+        powers = np.cumprod(np.full(int(sizes.max()), _ODD))
+        hashes[at:after] = np.add.reduceat(values * powers[place], begin[at:after] - begin[at])
+        at = after
+    return mix(hashes), counts
 
 
 def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

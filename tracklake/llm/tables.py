@@ -15,12 +15,15 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
+def chosen(key: str, most: int, total: int) -> Column:
+    """Whether a hash of the key falls in the share ``most`` / ``total`` of its range, however small that is."""
+    return F.xxhash64(F.lit("sample"), F.col(key)).bitwiseAND((1 << 63) - 1) < min(most * (1 << 63) // total, (1 << 63) - 1)
+
+
 def about(rows: DataFrame, key: str, most: int) -> DataFrame:
     """About ``most`` of the rows, chosen by a hash of the key; all of them if there are fewer."""
     total = rows.count()
-    if total <= most:
-        return rows
-    return rows.filter(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) < int(most / total * 1_000_000))
+    return rows if total <= most else rows.filter(chosen(key, most, total))
 
 
 def labelled(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:

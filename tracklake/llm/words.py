@@ -42,8 +42,14 @@ def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return total[starts[1:]] - total[starts[:-1]]
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches small enough for several arrays of their words."""
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches small enough for several arrays of their words: of few rows and of few bytes."""
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        parts = [batch.slice(start, rows) for start in reversed(range(0, batch.num_rows, rows))]
+        while parts:
+            part = parts.pop()
+            half = part.num_rows // 2
+            if half and part.nbytes > size:
+                parts += [part.slice(half), part.slice(0, half)]
+            else:
+                yield part
