@@ -47,6 +47,45 @@ def count_vector(elements: np.ndarray) -> np.ndarray:
     return np.bincount((elements % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32)
 
 
+def pack_vector(elements: np.ndarray) -> bytes:
+    """A set's count vector, one byte a count or four if one is larger."""
+    counts = count_vector(elements)
+    return counts.astype("u1" if counts.max() < 256 else "<i4").tobytes()
+
+
+def unpack_vector(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, "u1" if len(packed) == GROUPS else "<i4").astype(np.int32)
+
+
+class VectorTree:
+    """Packed count vectors of sets in classes, and which of the sets some search left as a candidate."""
+
+    def __init__(self, share: float) -> None:
+        self.share = share
+        self.rows: list[tuple[int, bytes, int]] = []
+        self.tree: CountTree | None = None
+
+    def add(self, node: int, packed: bytes, of: int) -> None:
+        """Add a set, before the first search."""
+        self.rows.append((node, packed, of))
+
+    def has_near(self, packed: bytes, of: int) -> bool:
+        """Whether a set of another class may be similar enough to the given one."""
+        if not self.rows:
+            return False
+        if self.tree is None:
+            self.tree = CountTree(np.array([unpack_vector(row[1]) for row in self.rows]), np.array([row[2] for row in self.rows]))
+            self.met = np.zeros(len(self.rows), bool)
+        near = self.tree.near(unpack_vector(packed), of, self.share)
+        self.new = near[~self.met[near]]
+        self.met[near] = True
+        return len(near) > 0
+
+    def newly_met(self) -> list[int]:
+        """Nodes of the last search's candidates that no earlier one left."""
+        return [self.rows[n][0] for n in self.new]
+
+
 class SetTree:
     """Sets of hashes in classes, found by Jaccard similarity; a link merges the classes of the sets that it joins."""
 

@@ -19,6 +19,8 @@ already are passed over, and large cells are split into trees of a bounded size.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +28,12 @@ from pyspark.sql import functions as F
 
 from tracklake.llm import tables
 from tracklake.llm.components import connected_components, stored
-from tracklake.llm.count_tree import GROUPS, SetTree
+from tracklake.llm.count_tree import GROUPS, SetTree, VectorTree, pack_vector
 from tracklake.llm.shingles import shingle_hashes
 from tracklake.llm.words import small_batches
 
 SHARE = 0.75
-TREE_SHINGLES = 1 << 21  # of all sets in one tree, about; a small set counts as one of GROUPS
+TREE_SHINGLES = 1 << 22  # of all sets in one tree, about; a small set counts as one of GROUPS
 SOME = 4  # one in so many listed shingles helps to choose centres, but all of small sets
 SMALL = 128  # shingles of a small set
 COMMON = 1 << 21  # a shingle is common if it makes up more than one in so many of all
@@ -247,23 +249,52 @@ def destinations(listed: DataFrame, cells: DataFrame, joined: DataFrame, firsts:
     return stored(firsts.select(key, "node").join(named, "node").select(key, "node", "class", "to"), "destinations")
 
 
-def look_up(docs: DataFrame, placed: DataFrame, key: str) -> DataFrame:
-    """Links (a, b) between sets looked up in trees and the sets there; each joins two classes of sets of the tree."""
+def in_trees(docs: DataFrame, placed: DataFrame, key: str, packed: Callable[[np.ndarray], bytes]) -> DataFrame:
+    """(cell, tree, visits, node, class, packed): the sets of ``placed`` in the trees they are sent to, sorted by tree."""
 
-    def make_sets(batches):
+    def run(batches):
         for batch in small_batches(batches):
             hashes, bounds = shingle_hashes(batch.column(3))
-            sets = [np.unique(hashes[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            yield pa.record_batch([*batch.columns[:3], pa.array(sets, pa.binary())], ["node", "class", "to", "shingles"])
+            sets = [packed(np.unique(hashes[a:b])) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            yield pa.record_batch([*batch.columns[:3], pa.array(sets, pa.binary())], ["node", "class", "to", "packed"])
+
+    texts = with_small(docs, placed, key).select("node", "class", "to", "text")
+    sets = texts.mapInArrow(run, "node long, class long, to array<struct<cell: long, tree: int, visits: int>>, packed binary")
+    rows = sets.select(F.explode("to").alias("to"), "node", "class", "packed").select("to.*", "node", "class", "packed")
+    return rows.repartition("cell", "tree").sortWithinPartitions("cell", "tree", "visits")
+
+
+def look_up(docs: DataFrame, placed: DataFrame, key: str) -> DataFrame:
+    """Links (a, b) between sets looked up in trees and the sets there; each joins two classes of sets of the tree.
 
-    def search(batches):
+    The trees are first searched by count vectors alone. Whole sets are then sent only
+    where these leave a candidate.
+    """
+    columns = ["cell", "tree", "visits", "node"]
+
+    def candidates(batches):
         place, tree = None, None
         for batch in small_batches(batches):
             found = []
-            for *now, visits, node, of, shingles in zip(*(batch.column(n).to_pylist() for n in range(5)), batch.column(5), strict=True):
+            for *now, visits, node, of, packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if now != place:
+                    place, tree = now, VectorTree(SHARE)
+                if not visits:
+                    tree.add(node, packed, of)
+                elif tree.has_near(packed, of):
+                    found.append((*now, 1, node))
+                    found += [(*now, 0, other) for other in tree.newly_met()]
+            cell, number, visits, node = np.array(found, np.int64).reshape(-1, 4).T
+            yield pa.record_batch([pa.array(cell), pa.array(number, pa.int32()), pa.array(visits, pa.int32()), pa.array(node)], columns)
+
+    def links(batches):
+        place, tree = None, None
+        for batch in small_batches(batches):
+            found = []
+            for *now, visits, node, of, packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if now != place:
                     place, tree = now, SetTree(SHARE)
-                own = np.frombuffer(shingles.as_py(), np.uint64)
+                own = np.frombuffer(packed, np.uint64)
                 if visits:
                     found += [(node, other) for other in tree.link(own, of)]
                 else:
@@ -271,11 +302,10 @@ def look_up(docs: DataFrame, placed: DataFrame, key: str) -> DataFrame:
             a, b = np.array(found, np.int64).reshape(-1, 2).T
             yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
 
-    texts = with_small(docs, placed, key).select("node", "class", "to", "text")
-    sets = texts.mapInArrow(make_sets, "node long, class long, to array<struct<cell: long, tree: int, visits: int>>, shingles binary")
-    rows = sets.select(F.explode("to").alias("to"), "node", "class", "shingles").select("to.*", "node", "class", "shingles")
-    rows = rows.repartition("cell", "tree").sortWithinPartitions("cell", "tree", "visits")
-    return rows.mapInArrow(search, "a long, b long")
+    left = in_trees(docs, placed, key, pack_vector).mapInArrow(candidates, "cell long, tree int, visits int, node long")
+    to = left.groupBy("node").agg(F.collect_list(F.struct("cell", "tree", "visits")).alias("to"))
+    left = stored(to.join(placed.drop("to"), "node").select(key, "node", "class", "to"), "candidates")
+    return in_trees(docs, left, key, np.ndarray.tobytes).mapInArrow(links, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id") -> DataFrame:
