@@ -1,13 +1,12 @@
 """Decoding track files and archives, with a JSON stand-in for HDF5.
 
-h5py is not a dependency, so these tests write small made-up track files as
-JSON with the same dataset layout and decode them with a JSON decoder; the
-listing, batching, schemas, cleaning and error handling are the real ones.
+These tests write small made-up track files as JSON with the same dataset
+layout and decode them with a JSON decoder; the listing, batching, schemas,
+cleaning and error handling are the real ones.
 """
 
 from __future__ import annotations
 
-import importlib.util
 import io
 import json
 import os
@@ -21,7 +20,6 @@ from tracklake.sources.tables import read_tables
 from tracklake.sources.trackfiles import (
     METADATA_RECORD,
     decode_files,
-    h5py_decoder,
     read_track_files,
     write_record_tables,
 )
@@ -150,14 +148,6 @@ def test_fail_mode_raises(spark, decoded_root):
         decode_files(read_track_files(spark, root), json_decoder, on_error="fail").collect()
 
 
-def test_default_decoder_needs_h5py(spark, decoded_root):
-    root, _ = decoded_root
-    if importlib.util.find_spec("h5py") is not None:
-        pytest.skip("h5py is installed; the real decoder is exercised elsewhere")
-    with pytest.raises(Exception, match="h5py"):
-        decode_files(read_track_files(spark, root), h5py_decoder).collect()
-
-
 def _tar(path, members, mode):
     with tarfile.open(path, mode) as tar:
         for name, data in members:

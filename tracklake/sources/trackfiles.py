@@ -11,15 +11,14 @@ are then plain projections and ``posexplode``s of that row, written once as
 Parquet so every later query skips decoding.
 
 The decoder is a function ``bytes -> dict`` with keys ``metadata``,
-``analysis``, ``musicbrainz`` (lists of records, ``musicbrainz`` may be
-absent) and ``bars_start``, ``beats_start``, ``tatums_start`` (lists of
-floats). The default decoder needs ``h5py`` on the executors; without it
-the job fails instead of counting every file as unreadable.
+``analysis``, ``musicbrainz`` (lists of records, None if absent) and
+``bars_start``, ``beats_start``, ``tatums_start`` (lists of floats). The
+default one reads the HDF5 bytes itself; pass another for files of other
+layouts.
 """
 
 from __future__ import annotations
 
-import io
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -27,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from tracklake.sources.hdf5 import decode_track
 from tracklake.sources.schemas import SONG_ANALYSIS, SONG_METADATA, SONG_RHYTHM, SONG_YEARS
 from tracklake.sources.workspace import shared_dir
 
@@ -56,26 +56,6 @@ DECODED = StructType(
 )
 
 
-def h5py_decoder(content: bytes) -> dict:
-    """Decode one HDF5 track file (needs h5py)."""
-    import h5py
-
-    def records(ds):
-        names = ds.dtype.names
-        return [{n: row[n].item() if hasattr(row[n], "item") else row[n] for n in names} for row in ds[()]]
-
-    with h5py.File(io.BytesIO(content), "r") as handle:
-        out = {
-            "metadata": records(handle["/metadata/songs"]),
-            "analysis": records(handle["/analysis/songs"]) if "/analysis/songs" in handle else [],
-            "musicbrainz": records(handle["/musicbrainz/songs"]) if "/musicbrainz/songs" in handle else None,
-        }
-        for series in ("bars_start", "beats_start", "tatums_start"):
-            key = f"/analysis/{series}"
-            out[series] = [float(x) for x in handle[key][()]] if key in handle else []
-        return out
-
-
 def _decode_batches(decoder: Decoder, on_error: str):
     arrow_schema = pa.schema(
         [pa.field(f.name, _arrow_type(f.dataType)) for f in DECODED.fields]
@@ -126,7 +106,7 @@ def read_track_files(spark: SparkSession, root: str, glob: str = "*.h5") -> Data
     )
 
 
-def decode_files(files: DataFrame, decoder: Decoder = h5py_decoder, on_error: str = "skip") -> DataFrame:
+def decode_files(files: DataFrame, decoder: Decoder = decode_track, on_error: str = "skip") -> DataFrame:
     """One row per file with every decoded dataset, or the decode error.
 
     ``on_error="skip"`` records files raising KeyError, OSError or ValueError
@@ -162,30 +142,53 @@ def record_tables(decoded: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def write_record_tables(
-    spark: SparkSession,
-    files: DataFrame,
-    target: str,
-    decoder: Decoder = h5py_decoder,
-    on_error: str = "skip",
-) -> dict[str, str]:
-    """Decode ``files`` once and write the record tables under ``target``.
+def track_rows(decoded: DataFrame) -> DataFrame:
+    """One row for each metadata record, with the other datasets' fields at the same position.
+
+    Fields are NULL where their dataset is absent or shorter; every row has the
+    file's whole rhythm series. Files that could not be decoded give no row.
+    """
+    series = [f.name for f in _fields(SONG_RHYTHM)]
+    rows = decoded.select("*", F.posexplode("metadata").alias("row_index", "m"))
+    rows = rows.withColumns({"a": F.get("analysis", "row_index"), "y": F.get("musicbrainz", "row_index")})
+    records = [F.col(f"{at}.{f}") for at, kind in (("m", METADATA_RECORD), ("a", ANALYSIS_RECORD), ("y", YEAR_RECORD)) for f in kind.fieldNames()]
+    return rows.select("source_file", "row_index", *records, *series)
 
-    The decoded frame is checkpointed once (in the shared folder), so each
-    of the tables reads the decode result instead of decoding again. Arrow
-    batches are capped at a few files while this job runs.
+
+def decode_once(files: DataFrame, decoder: Decoder = decode_track, on_error: str = "skip") -> DataFrame:
+    """Decoded files as a reliable checkpoint, so that what reads them doesn't decode again.
+
+    Arrow batches are capped at a few files while this job runs.
     """
+    spark = files.sparkSession
     shared_dir(spark)
     conf = "spark.sql.execution.arrow.maxRecordsPerBatch"
     previous = spark.conf.get(conf, None)
     spark.conf.set(conf, str(FILES_PER_BATCH))
     try:
-        decoded = decode_files(files, decoder, on_error).checkpoint(eager=True)
+        return decode_files(files, decoder, on_error).checkpoint(eager=True)
     finally:
         if previous is None:
             spark.conf.unset(conf)
         else:
             spark.conf.set(conf, previous)
+
+
+def write_record_tables(
+    spark: SparkSession,
+    files: DataFrame,
+    target: str,
+    decoder: Decoder = decode_track,
+    on_error: str = "skip",
+    decoded: DataFrame | None = None,
+) -> dict[str, str]:
+    """Decode ``files`` once and write the record tables under ``target``.
+
+    Pass ``decoded`` if they are decoded already. Files that could not be read
+    are listed with the reason in ``decode_errors``.
+    """
+    if decoded is None:
+        decoded = decode_once(files, decoder, on_error)
     paths = {}
     listing = files.select(
         "path", "length",

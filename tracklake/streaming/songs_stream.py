@@ -48,7 +48,7 @@ from pyspark.sql.types import (
 
 from tracklake.operators.dedup import keep_first
 from tracklake.plans.records import SONG_COLUMNS, song_rows_for, song_rows_from_decoded
-from tracklake.sources.trackfiles import decode_files, h5py_decoder
+from tracklake.sources.trackfiles import decode_files, decode_track
 from tracklake.sources.manifest import is_track_file
 from tracklake.sources.tables import TrackTables
 from tracklake.sources.workspace import path_exists
@@ -263,7 +263,7 @@ def start_file_stream(
     layout and the results are those of :func:`start_song_stream`.
     """
     files = file_stream(spark, dataset_dir, files_per_trigger=files_per_trigger)
-    return _start(decoded_song_changes(files, decoder or h5py_decoder), store, checkpoint, available_now)
+    return _start(decoded_song_changes(files, decoder or decode_track), store, checkpoint, available_now)
 
 
 def start_song_stream(
