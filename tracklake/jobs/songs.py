@@ -31,6 +31,16 @@ def predict_song_scores(spark: SparkSession, root: str) -> DataFrame:
     return plan.predict_scores(table, fit)
 
 
+def similar_songs(spark: SparkSession, root: str) -> DataFrame:
+    """The ten songs most like each song in tempo, duration and loudness."""
+    return plan.similar_songs(shared_songs(spark, root))
+
+
+def cover_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Songs that may be covers: another artist released the title first."""
+    return plan.cover_songs(shared_songs(spark, root))
+
+
 def song_history(spark: SparkSession, root: str) -> DataFrame:
     """Which record stood for each song, from when to when, by the deliveries of its files."""
     return plan.song_history(scan_songs(read_tables(spark, root)), spark.read.parquet(table_path(root, "track_deliveries")))

@@ -2,6 +2,7 @@
 
 from tracklake.operators.dedup import keep_first
 from tracklake.operators.filters import drop_index_column, filter_equals, filter_valid
+from tracklake.operators.neighbours import nearest_rows
 from tracklake.operators.position import row_index, zip_by_position
 from tracklake.operators.quantile import exact_lower_quantile
 from tracklake.operators.ranking import smallest_distinct, top_groups
@@ -18,6 +19,7 @@ __all__ = [
     "exact_lower_quantile",
     "hash_sample",
     "keep_first",
+    "nearest_rows",
     "preview",
     "row_index",
     "smallest_distinct",

@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklake.operators.neighbours import CELL_ROWS, nearest_rows
+
 AUDIO = ("tempo", "duration", "loudness")
 SCORE = "song_hotttnesss"
 PARTS = 64  # a song's records are first compared within so many parts
@@ -124,3 +126,45 @@ def song_history(records: DataFrame, deliveries: DataFrame) -> DataFrame:
     rows = standing(standing(rows, "song_id", "part"), "song_id")
     following = Window.partitionBy("song_id").orderBy("valid_from")
     return rows.select(*records.columns, "valid_from", F.lead("valid_from").over(following).alias("valid_to"))
+
+
+def scaled_audio(songs: DataFrame) -> DataFrame:
+    """(source_file, song_id, tempo, duration, loudness) of the measured songs, in standard deviations from the mean."""
+    rows = measured(songs).select("source_file", "song_id", *AUDIO)
+    stats = rows.agg(*[f(c) for c in AUDIO for f in (F.avg, F.stddev_pop, F.min, F.max)]).first()
+
+    def scaled(name: str, mean: float | None, spread: float | None, least: float | None, most: float | None) -> Column:
+        return ((F.col(name) - mean) / spread if spread and least < most else F.lit(0.0)).alias(name)
+
+    return rows.select("source_file", "song_id", *[scaled(c, *stats[4 * i : 4 * i + 4]) for i, c in enumerate(AUDIO)])
+
+
+def similar_songs(songs: DataFrame, k: int = 10, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """The ``k`` songs most like each measured song in tempo, duration and loudness; rank 1 is the nearest."""
+    near = nearest_rows(scaled_audio(songs), "source_file", list(AUDIO), k, cell_rows)
+    return near.select("source_file", "song_id", F.posexplode("similar").alias("place", "other")).select(
+        "source_file",
+        (F.col("place") + 1).alias("rank"),
+        "song_id",
+        F.col("other.row.source_file").alias("similar_source_file"),
+        F.col("other.row.song_id").alias("similar_song_id"),
+        "other.distance",
+    )
+
+
+def cover_songs(songs: DataFrame) -> DataFrame:
+    """Songs whose title another artist released first, beside that original.
+
+    Titles are compared in lower case. The original is the version of the smallest year,
+    of several the one with the smallest file path. It is found by an aggregate, so a
+    title may have any number of versions.
+    """
+    versions = songs.where("title is not null and artist_id is not null and year is not null").withColumn("key", F.lower("title"))
+    first = versions.groupBy("key").agg(
+        F.min(F.struct("year", "source_file", "artist_id", "artist_name")).alias("original"), F.count("*").alias("n")
+    )
+    covers = versions.join(first.where("n > 1"), "key").where("artist_id != original.artist_id")
+    return covers.select(
+        *["source_file", "song_id", "title", "artist_name", "year"],
+        *[F.col(f"original.{c}").alias(f"original_{c}") for c in ("source_file", "artist_name", "year")],
+    )
