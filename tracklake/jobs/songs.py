@@ -5,12 +5,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracklake.jobs.dashboard import shared_songs, songs
-from tracklake.plans import rhythm
+from tracklake.plans import clusters, rhythm
 from tracklake.plans import songs as plan
 from tracklake.plans.records import scan_songs
 from tracklake.sources.tables import read_tables, table_path
+from tracklake.sources.workspace import scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +38,20 @@ def similar_songs(spark: SparkSession, root: str) -> DataFrame:
     return plan.similar_songs(shared_songs(spark, root))
 
 
+def cluster_songs(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """Songs in ``k`` kinds of sound; the size and centre of each kind are logged."""
+    table, path = shared_songs(spark, root), scratch_path(spark, "scaled")
+    scaled = plan.scaled_audio(table)
+    scaled.write.parquet(path)
+    scaled = spark.read.schema(scaled.schema).parquet(path)
+    before, centres, sizes = clusters.find_centres(scaled, k)
+    result = clusters.cluster_songs(scaled, before, centres)
+    means = plan.measured(table).join(result.select("source_file", "cluster"), "source_file").groupBy("cluster")
+    for row in means.agg(*[F.avg(c).alias(c) for c in plan.AUDIO]).orderBy("cluster").collect():
+        log.info("cluster %d: %d songs, %.1f BPM, %.1f s, %.1f dB", row.cluster, sizes[row.cluster], *row[1:])
+    return result
+
+
 def cover_songs(spark: SparkSession, root: str) -> DataFrame:
     """Songs that may be covers: another artist released the title first."""
     return plan.cover_songs(shared_songs(spark, root))
