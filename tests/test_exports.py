@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import dataset
-from tracklake.jobs import dashboard, exports
+from tracklake.jobs import dashboard, explore, exports
 from tracklake.plans import exports as plan
+from tracklake.plans.explore import ExploreParams
 from tracklake.plans.records import SONG_COLUMNS
 from tracklake.sinks.csv import read_csv
 from tracklake.sources.tables import read_tables
@@ -105,7 +106,6 @@ def test_incremental_resumes_after_a_stop(spark, small_root, tmp_out):
 
 def test_explore_prunes_decades(spark, small_root, tmp_out):
     from tracklake.plans import explore as eplan
-    from tracklake.plans.explore import ExploreParams
 
     stored = exports.convert_songs_to_parquet(spark, small_root, os.path.join(tmp_out, "by-decade"))
     params = ExploreParams(lo=1991, hi=2004)
@@ -114,3 +114,16 @@ def test_explore_prunes_decades(spark, small_root, tmp_out):
     assert "PartitionFilters: [isnotnull(decade" in plan
     want = eplan.explore_catalog(dashboard.songs(spark, small_root), params)
     assert rows(got) == rows(want)
+
+
+def test_explore_and_export_read_a_stored_table(spark, small_root, tmp_out):
+    """The records are not needed: the dataset root does not exist."""
+    folder = os.path.join(tmp_out, "stored")
+    exports.convert_songs_to_parquet(spark, small_root, folder)
+    params = ExploreParams(lo=1990, hi=2005)
+    peaks = explore.explore_yearly_peak(spark, "/nowhere", params, stored=folder)
+    assert rows(peaks) == rows(explore.explore_yearly_peak(spark, small_root, params)) != []
+    plan = peaks._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(decade" in plan
+    exported = exports.export_explored_songs(spark, "/nowhere", params, os.path.join(tmp_out, "csv"), stored=folder)
+    assert rows(exported) == rows(exports.export_explored_songs(spark, small_root, params, os.path.join(tmp_out, "csv2")))

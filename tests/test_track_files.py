@@ -278,8 +278,7 @@ def test_songs_from_nested_records_equal_joined_records(spark, tmp_path):
     target = str(tmp_path / "decoded")
     write_record_tables(spark, read_track_files(spark, root), target, decoder=json_decoder)
     tables = read_tables(spark, target)
-    assert tables.has_track_records
-    nested = songs_table(tables)
+    nested = songs_table(read_tables(spark, target, nested=True))
     joined = dedup_songs(song_rows(tables))
     plan = nested._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan" in line]

@@ -10,18 +10,24 @@ from tracklake.sources.tables import read_tables
 from tracklake.sources.workspace import scratch_path
 
 
-def songs(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned songs table, one row per song id."""
-    return songs_table(read_tables(spark, root))
+def songs(spark: SparkSession, root: str, nested: bool = False) -> DataFrame:
+    """The cleaned songs table, one row per song id.
+
+    ``nested`` reads the nested per-file table, which only roots of the decode job hold.
+    """
+    return songs_table(read_tables(spark, root, nested))
 
 
-def shared_songs(spark: SparkSession, root: str) -> DataFrame:
+def shared_songs(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """The songs table written once, as Parquet, so that each reader takes only its columns.
 
     For queries that read songs in more than one branch (a ranking and its
     samples, a filter and its default bounds, exact medians), so the ingest
-    runs once instead of once per branch.
+    runs once instead of once per branch. ``stored`` names a songs table that an
+    ingest or conversion job has written; it is read as it is, and ``root`` is not.
     """
+    if stored:
+        return spark.read.parquet(stored)
     table, path = songs(spark, root), scratch_path(spark, "songs")
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)

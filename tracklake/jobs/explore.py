@@ -47,37 +47,40 @@ def search_catalog_plain(spark: SparkSession, root: str, term: str = "") -> Data
     return search_catalog(spark, root, term, regex=False)
 
 
-def explored(spark: SparkSession, root: str, params: ExploreParams = ExploreParams()) -> DataFrame:
+def explored(spark: SparkSession, root: str, params: ExploreParams = ExploreParams(), stored: str | None = None) -> DataFrame:
     """The explored selection over songs stored once (the filter's default
-    year bounds and the results read them in several branches)."""
-    return plan.explore(shared_songs(spark, root), params)
+    year bounds and the results read them in several branches).
 
+    ``stored`` names a songs table written before. If it is partitioned by decade,
+    a year range reads only its own decades."""
+    return plan.explore(shared_songs(spark, root, stored), params)
 
-def explore_catalog(spark: SparkSession, root: str, params: ExploreParams = ExploreParams()) -> DataFrame:
+
+def explore_catalog(spark: SparkSession, root: str, params: ExploreParams = ExploreParams(), stored: str | None = None) -> DataFrame:
     """The catalog filtered by year range, score floor and search term."""
-    return plan.public(explored(spark, root, params)).select(*plan.CATALOG_COLUMNS)
+    return plan.public(explored(spark, root, params, stored)).select(*plan.CATALOG_COLUMNS)
 
 
-def explore_summary(spark: SparkSession, root: str, params: ExploreParams = ExploreParams()) -> DataFrame:
+def explore_summary(spark: SparkSession, root: str, params: ExploreParams = ExploreParams(), stored: str | None = None) -> DataFrame:
     """Visible songs, distinct artists and mean displayed score of a selection."""
-    return plan.explore_summary(explored(spark, root, params))
+    return plan.explore_summary(explored(spark, root, params, stored))
 
 
-def explore_artists(spark: SparkSession, root: str, params: ExploreParams = ExploreParams()) -> DataFrame:
+def explore_artists(spark: SparkSession, root: str, params: ExploreParams = ExploreParams(), stored: str | None = None) -> DataFrame:
     """Top artists of a selection by highest displayed score."""
-    return plan.explore_artists(explored(spark, root, params))
+    return plan.explore_artists(explored(spark, root, params, stored))
 
 
-def explore_yearly_peak(spark: SparkSession, root: str, params: ExploreParams = ExploreParams()) -> DataFrame:
+def explore_yearly_peak(spark: SparkSession, root: str, params: ExploreParams = ExploreParams(), stored: str | None = None) -> DataFrame:
     """Highest displayed score per year within a selection."""
-    return plan.explore_yearly_peak(explored(spark, root, params))
+    return plan.explore_yearly_peak(explored(spark, root, params, stored))
 
 
-def explore_top_songs(spark: SparkSession, root: str, params: ExploreParams = ExploreParams()) -> DataFrame:
+def explore_top_songs(spark: SparkSession, root: str, params: ExploreParams = ExploreParams(), stored: str | None = None) -> DataFrame:
     """The best-scoring songs of a selection, with tempo and duration."""
-    return plan.explore_top_songs(explored(spark, root, params))
+    return plan.explore_top_songs(explored(spark, root, params, stored))
 
 
-def explore_page(spark: SparkSession, root: str, params: ExploreParams = ExploreParams()) -> DataFrame:
+def explore_page(spark: SparkSession, root: str, params: ExploreParams = ExploreParams(), stored: str | None = None) -> DataFrame:
     """The first rows of a selection in catalog order."""
-    return plan.explore_page(explored(spark, root, params))
+    return plan.explore_page(explored(spark, root, params, stored))

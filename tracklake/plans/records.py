@@ -150,11 +150,11 @@ def songs_table(tables: TrackTables, listing: DataFrame | None = None) -> DataFr
     """The cleaned songs table every dashboard and explore query reads.
 
     Re-run copies need no separate pass: they tie on ``source_file`` and are
-    identical, so the song dedup removes them too. When the root holds the
-    decode job's nested per-file table, the records come from it with one
-    scan and no join; the result is the same.
+    identical, so the song dedup removes them too. Tables opened with
+    ``nested`` give the same result from the decode job's nested per-file table,
+    with one scan and no join.
     """
-    if tables.has_track_records:
+    if tables.nested:
         rows = song_rows_from_decoded(tables.track_records)
         if listing is not None:
             rows = rows.join(listing.select(F.col("path").alias("source_file")), "source_file", "left_semi")

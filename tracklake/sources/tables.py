@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tracklake.sources.schemas import SCHEMAS
-from tracklake.sources.workspace import path_exists
 
 TABLES = (
     "track_files",
@@ -41,10 +40,14 @@ def table_path(root: str, name: str) -> str:
 
 @dataclass(frozen=True)
 class TrackTables:
-    """Lazy handles on the record tables under ``root``."""
+    """Lazy handles on the record tables under ``root``.
+
+    With ``nested``, songs are read from the decode job's nested per-file table.
+    """
 
     spark: SparkSession
     root: str
+    nested: bool = False
 
     def table(self, name: str) -> DataFrame:
         """A record table; the declared schema spares reading file footers."""
@@ -76,15 +79,10 @@ class TrackTables:
     def indicators(self) -> DataFrame:
         return self.table("indicators_raw")
 
-    @cached_property
-    def has_track_records(self) -> bool:
-        """Whether the root holds the nested per-file table of the decode job."""
-        return path_exists(self.spark, table_path(self.root, "track_records"))
-
     @cached_property
     def track_records(self) -> DataFrame:
         return self.spark.read.parquet(table_path(self.root, "track_records"))
 
 
-def read_tables(spark: SparkSession, root: str) -> TrackTables:
-    return TrackTables(spark, root)
+def read_tables(spark: SparkSession, root: str, nested: bool = False) -> TrackTables:
+    return TrackTables(spark, root, nested)
