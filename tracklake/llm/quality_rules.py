@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tracklake.llm import tables
 
 SAMPLE = 50_000  # labelled rows of statistics to learn from, at most (about)
+TREE_ROWS = 2_000  # of them, rows that each tree is grown on, drawn anew for each
+WEIGHT_ROWS = 10_000  # of them, rows that the weights of the rules are fitted on
 MARKS = "*%&$#!|~^=<>{}[]\\@_+"
 
 Rule = tuple[tuple[str, bool, float], ...]  # (statistic, above, limit) and so on
@@ -89,19 +91,33 @@ def lasso(x: np.ndarray, y: np.ndarray, penalty: float, rounds: int = 500) -> tu
     return weights[:-1], float(weights[-1])
 
 
-def train(x: np.ndarray, y: np.ndarray, names: list[str], trees: int = 24, depth: int = 3, penalty: float = 1e-3, seed: int = 1) -> RuleModel:
-    """Fit the ensemble on rows of statistics labelled 1 or 0; with one kind only, the score is constant."""
+def train(
+    x: np.ndarray,
+    y: np.ndarray,
+    names: list[str],
+    trees: int = 24,
+    depth: int = 3,
+    penalty: float = 1e-3,
+    seed: int = 1,
+    tree_rows: int = TREE_ROWS,
+    weight_rows: int = WEIGHT_ROWS,
+) -> RuleModel:
+    """Fit the ensemble on rows of statistics labelled 1 or 0; with one kind only, the score is constant.
+
+    Each tree is grown on ``tree_rows`` of the rows and the weights are fitted on
+    ``weight_rows`` of them, at most, chosen by ``seed``.
+    """
     share = (y.sum() + 0.5) / (len(y) + 1)
     if not 0 < y.sum() < len(y):
         return RuleModel([], float(np.log(share / (1 - share))))
     rng = np.random.default_rng(seed)
     rules: dict[Rule, None] = {}
     for _ in range(trees):
-        part = rng.integers(len(y), size=min(len(y), 2000))
+        part = rng.integers(len(y), size=min(len(y), tree_rows))
         rules |= dict.fromkeys(grow(x[part], y[part], names, depth, rng))
     place = {name: i for i, name in enumerate(names)}
     holds = np.array([np.logical_and.reduce([(x[:, place[n]] > limit) == above for n, above, limit in rule]) for rule in rules]).T
-    part = rng.permutation(len(y))[:10_000]
+    part = rng.permutation(len(y))[:weight_rows]
     weights, bias = lasso(holds[part].astype(float), y[part], penalty)
     return RuleModel([(rule, float(w)) for rule, w in zip(rules, weights, strict=True) if w], bias)
 
