@@ -25,10 +25,11 @@ def nearest_centre(centres: np.ndarray) -> Column:
 
 
 def first_centres(songs: DataFrame, k: int) -> np.ndarray:
-    """``k`` different songs that lie far apart, or all different songs if there are fewer.
+    """Centres that start from ``k`` different songs far apart, or from all different songs if there are fewer.
 
     Each is the song of a sample farthest from those before it. If the sample has too
-    few different songs, the rest come from all songs in the same way.
+    few different songs, the rest come from all songs in the same way. The centres then
+    settle on the sample, which saves passes over all songs.
     """
     total = songs.count()
     points = songs.select(*AUDIO).sample(min(1.0, SAMPLE / max(total, 1)), 5).toPandas().to_numpy(float)
@@ -44,7 +45,14 @@ def first_centres(songs: DataFrame, k: int) -> np.ndarray:
         if row is None or (len(centres) > 1 and row.d == 0):
             break
         centres.append(np.array(row[1:]))
-    return np.array(centres[1:])
+    found = np.array(centres[1:])
+    for _ in range(MOST_PASSES if len(found) and len(points) else 0):
+        own = np.array([((points - c) ** 2).sum(axis=1) for c in found]).argmin(axis=0)
+        moved = np.array([points[own == i].mean(axis=0) if (own == i).any() else c for i, c in enumerate(found)])
+        if np.allclose(moved, found, rtol=0, atol=1e-9):
+            break
+        found = moved
+    return found
 
 
 def find_centres(songs: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
