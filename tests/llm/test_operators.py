@@ -20,7 +20,7 @@ from tracklake.llm.components import stored
 from tracklake.llm.chat_template import Template, TemplateError
 from tracklake.llm.deobfuscation import Decoder, plain_tokens, trigram_counts
 from tracklake.llm.fingerprints import containment, distinct_shingles, fingerprint, merge, resemblance
-from tracklake.llm.url_reputation import filter_urls
+from tracklake.llm.url_reputation import filter_urls, names_unwanted
 
 DOCS = "doc_id long, text string, score double, node string"  # the last two clash with names used inside
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "su") for b in ("ra", "ti", "vo", "den", "lis", "mar")]
@@ -162,6 +162,19 @@ def test_hosts_with_few_blocked_pages_stay_allowed(spark):
     assert {tuple(r) for r in found} == {("clean.net", "allow"), ("bad.net", "block")}
 
 
+def test_hosts_are_judged_by_what_their_pages_are_about(spark):
+    # Made-up pages: one host is all about betting, one mentions it once, one has no HTML.
+    about = lambda host, n: "<p>Casino &amp; more</p>" if host == "play" or (host, n) == ("news", 3) else "<p>casinos</p>"
+    rows = [(f"http://{host}.org/{n}", None if host == "bare" else about(host, n)) for host in ("play", "news", "bare") for n in range(60)]
+    rows += [(None, "casino"), ("no address", "casino"), ("http://play.org/kept/1", "casino")]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, html string")
+    found = filter_urls(pages, (("allow", "org/kept/"),), bad_page=names_unwanted(F.col("html")))
+    verdicts = {tuple(r) for r in found.select("host", "rule", "verdict").distinct().collect()}
+    blocked = {("play.org", None, "block")}
+    assert verdicts == blocked | {("play.org", "org/kept/", "allow"), ("news.org", None, "allow"), ("bare.org", None, "allow"), ("", None, "allow")}
+    assert found.count() == len(rows)
+
+
 def test_fingerprints_estimate_and_merge(spark):
     a, b = some_texts(2, 8)
     long = " ".join(some_texts(40, 9))
@@ -185,6 +198,34 @@ def test_license_phrases_and_notices(spark):
     assert all(found[n] == ([], []) for n in range(2, len(texts)))
 
 
+def test_licences_are_told_apart():
+    finder = license_scan.NoticeFinder(license_scan.PHRASES, license_scan.NOTICES)
+    rng = random.Random(4)
+    for label, notices in license_scan.NOTICES.items():
+        for notice in notices:
+            spaced = notice.replace(" ", "\n * ")  # as in the comment at the head of a file
+            text = " ".join([*rng.choices(WORDS, k=30), spaced, *rng.choices(WORDS, k=30)])
+            assert {name for _, _, name, _ in finder.scan(text.encode())[2]} == {label}, notice
+            long = notice.split()
+            if len(long) >= 20:  # shortened at the end
+                short = " ".join(long[: -(len(long) // 6)])
+                assert label in {name for _, _, name, _ in finder.scan(short.encode())[2]}, short
+
+
+def test_license_phrases_equal_brute_force():
+    finder = license_scan.NoticeFinder(license_scan.PHRASES, license_scan.NOTICES)
+    rng = random.Random(5)
+    parts = [w for phrase in license_scan.PHRASES for w in phrase.split()]
+    for _ in range(300):
+        text = rng.choice(["-", " ", ". "]).join(rng.choices(parts, k=rng.randint(0, 60)))
+        own = words(text)
+        want = [
+            (i, label) for phrase, label in license_scan.PHRASES.items() for i in range(len(own)) if own[i : i + len(phrase.split())] == phrase.split()
+        ]
+        count, phrases, _ = finder.scan(text.encode())
+        assert count == len(own) and sorted(phrases) == sorted(want)
+
+
 def test_disguised_words_are_restored():
     words = pa.array(["idiot", "stupid", "loser", "thing", "water", "letter"])
     decoder = Decoder(trigram_counts(words, np.full(6, 1000)))

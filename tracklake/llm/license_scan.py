@@ -22,26 +22,72 @@ PHRASES = {
     "general public license": "gpl",
     "all rights reserved": "reserved",
 }
-#: Customary short notices of public licences.
+#: Customary notices of public licences, and passages that their full texts hold.
 NOTICES = {
-    "apache-2.0": ["Licensed under the Apache License, Version 2.0"],
+    "apache-2.0": [
+        "Licensed under the Apache License, Version 2.0",
+        "Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, worldwide, "
+        "non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of, "
+        "publicly display, publicly perform, sublicense, and distribute the Work and such Derivative Works in Source or Object form",
+    ],
     "mit": [
         "Released under the MIT license",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files, to deal in the Software without restriction",
     ],
+    "isc": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies",
+    ],
+    "zlib": [
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+        "and to alter it and redistribute it freely, subject to the following restrictions",
+    ],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met",
     ],
+    "bsl-1.0": [
+        "Distributed under the Boost Software License, Version 1.0",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        "accompanying documentation covered by this license",
+    ],
+    "unlicense": ["This is free and unencumbered software released into the public domain"],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
         "General Public License as published by the Free Software Foundation",
+        "The GNU General Public License is a free, copyleft license for software and other kinds of works",
+    ],
+    "lgpl": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+        "Lesser General Public License as published by the Free Software Foundation",
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the "
+        "GNU General Public License",
+    ],
+    "agpl": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+        "Affero General Public License as published by the Free Software Foundation",
+        "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works",
     ],
     "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "epl-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "The accompanying program is provided under the terms of this Eclipse Public License",
+    ],
     "cc-by": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "cc-by-nc": ["Licensed under CC BY-NC 4.0"],
+    "cc-by-sa": [
+        "Licensed under CC BY-SA 4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    ],
+    "cc-by-nc": [
+        "Licensed under CC BY-NC 4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    ],
+    "cc-by-nd": [
+        "Licensed under CC BY-ND 4.0",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    ],
     "cc0": ["To the extent possible under law, the author has waived all copyright and related rights to this work"],
 }
 LEAST_RUN = 3  # words of a run that a chain may hold
@@ -49,6 +95,19 @@ GAP = 8  # words of the file between two runs of a chain, at most
 COVERED = 0.75  # share of a notice's words that a chain must cover
 
 
+def best_of_overlapping(found: list[tuple[int, int, str, float, int]]) -> list[tuple[int, int, str, float]]:
+    """Drop each notice where another licence's covers more words of the same place.
+
+    Notices of related licences differ in a word or two, so both are found. ``found``
+    holds (first word, last word, label, covered share, covered words).
+    """
+    best = []
+    for first, last, label, share, words in sorted(found, key=lambda f: (-f[4], f)):
+        if all(label == other or last < start or end < first or words == most for start, end, other, _, most in best):
+            best.append((first, last, label, share, words))
+    return sorted(f[:4] for f in best)
+
+
 class NoticeFinder:
     """The automaton of phrases and notices, and how to chain its runs."""
 
@@ -76,7 +135,7 @@ class NoticeFinder:
         def close(notice: int) -> None:
             first, last, _, covered = chains.pop(notice)
             if covered >= COVERED * self.sizes[notice]:
-                found.append((first, last, self.labels[notice], covered / self.sizes[notice]))
+                found.append((first, last, self.labels[notice], covered / self.sizes[notice], covered))
 
         for last, length, state in runs:
             for notice, place in self.places[state]:
@@ -90,7 +149,7 @@ class NoticeFinder:
                 chains[notice] = [last - length + 1, last, place, length]
         for notice in list(chains):
             close(notice)
-        return len(words), phrases, sorted(found)
+        return len(words), phrases, best_of_overlapping(found)
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, list[str]] = NOTICES) -> DataFrame:

@@ -1,8 +1,8 @@
 """URL filtering by rules and by the reputation of hosts.
 
-Rules decide the pages that they fit. All others go by their host: a page that a rule
-blocks counts as bad and every other page as good, so that a host is judged by how
-much of it is blocked. The share of bad pages of a host is estimated with a
+Rules decide the pages that they fit. All others go by their host, which is judged by
+how many of its pages are bad: those that a rule blocks and, where no rule fits, those
+whose HTML names an unwanted trade. The share of bad pages of a host is estimated with a
 beta prior around its registered domain's share, that one with a prior around its
 public suffix's, and that one around the share of all pages. How strong each prior is
 follows from how much the shares differ (empirical Bayes). Everything is built-in
@@ -29,6 +29,8 @@ RULES = (
     (BLOCK, "net/es/"),
     (BLOCK, "net/fr/"),
 )
+#: Words of trades that no training text is wanted from: gambling, pornography and pill sellers.
+UNWANTED = ("adult", "bets", "betting", "casino", "gambling", "pills", "poker", "porn", "viagra", "xxx")
 #: Second-level names under which domains are registered in country domains.
 _SUFFIX = r"(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]*)$"
 LEVELS = ("suffix", "domain", "host")
@@ -50,6 +52,11 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return F.coalesce(*found, F.lit(None).cast("string"))
 
 
+def names_unwanted(html: Column, unwanted: Sequence[str] = UNWANTED) -> Column:
+    """Whether a page's HTML holds one of the words, in any case; NULL if there is no HTML."""
+    return html.rlike(rf"(?i)\b(?:{'|'.join(unwanted)})\b")
+
+
 def reputation(outcomes: DataFrame) -> DataFrame:
     """(host, rate, spread) from rows of (host, bad): 1, 0, or NULL if not known.
 
@@ -98,20 +105,29 @@ def prior_strength(groups: DataFrame) -> float:
     return 1 / alike - 1
 
 
-def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, limit: float = 0.5, bound: float = 1.96) -> DataFrame:
+def filter_urls(
+    pages: DataFrame,
+    rules: Sequence[tuple[str, str]] = RULES,
+    limit: float = 0.5,
+    bound: float = 1.96,
+    bad_page: Column | None = None,
+) -> DataFrame:
     """(page_id, host, path, rule, verdict) of each row of (page_id, url).
 
     A page that no rule fits is blocked if the share of bad pages of its host is over
-    ``limit`` even ``bound`` standard deviations below its estimate. Repeated rows
-    stay; other columns are neither read nor returned.
+    ``limit`` even ``bound`` standard deviations below its estimate. ``bad_page`` tells
+    whether a page that no rule fits is bad; without it, or where it is NULL, such a page
+    is no evidence against its host. A page without a host is allowed. Repeated rows stay;
+    columns that ``bad_page`` doesn't name are neither read nor returned.
     """
     host, path = host_and_path(F.col("url"))
+    seen = F.lit(False) if bad_page is None else F.coalesce(bad_page, F.lit(False))
+    blocked = F.when(F.col("rule").isNotNull(), F.col("rule").isin([rule for verdict, rule in rules if verdict == BLOCK]))
+    rated = pages.select(host.alias("host"), matching_rule(host, path, rules).alias("rule"), seen.alias("seen"))
+    hosts = reputation(rated.where("host != ''").select("host", F.coalesce(blocked, F.col("seen")).cast("int").alias("bad")))
+    bad_hosts = hosts.where(F.col("rate") - bound * F.col("spread") > limit).select("host", F.lit(True).alias("bad_host"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     urls = urls.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    blocked = F.col("rule").isin([rule for verdict, rule in rules if verdict == BLOCK])
-    bad = F.coalesce(blocked, F.lit(False)).cast("int")  # a page that no rule fits is no evidence against its host
-    hosts = reputation(urls.select("host", bad.alias("bad")))
-    bad_hosts = hosts.select("host", (F.col("rate") - bound * F.col("spread") > limit).alias("bad_host"))
     block = F.coalesce(blocked, F.col("bad_host"))
     return urls.join(bad_hosts, "host", "left").select(
         "page_id", "host", "path", "rule", F.when(block, F.lit(BLOCK)).otherwise(F.lit(ALLOW)).alias("verdict")
@@ -119,5 +135,5 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, limi
 
 
 def judge_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Whether to keep each crawled page, by its URL."""
-    return filter_urls(tables.read(spark, root, "pages"))
+    """Whether to keep each crawled page, by its URL and by what its host's pages are about."""
+    return filter_urls(tables.read(spark, root, "pages"), bad_page=names_unwanted(F.col("html")))
