@@ -13,7 +13,7 @@ from tracklake.jobs import dashboard, explore, exports
 from tracklake.plans import exports as plan
 from tracklake.plans.explore import ExploreParams
 from tracklake.plans.records import SONG_COLUMNS
-from tracklake.sinks.csv import read_csv
+from tracklake.sinks.csv import read_csv, write_csv
 from tracklake.sources.tables import read_tables
 from tracklake.streaming.incremental import ingest_increment, replay_ingest, stored_songs
 
@@ -75,7 +75,18 @@ def test_parquet_by_decade(spark, small_root, tmp_out):
 def test_catalog_csv_round_trip(spark, small_root, tmp_out):
     target = os.path.join(tmp_out, "catalog")
     ordered = exports.export_catalog_csv(spark, small_root, target)
-    assert rows(read_csv(spark, target, ordered.schema)) == rows(ordered)
+    catalog = [tuple(r) for r in explore.sorted_catalog(spark, small_root).collect()]
+    assert rows(read_csv(spark, target, ordered.schema)) == sorted(catalog, key=str)
+    assert [tuple(r) for r in ordered.collect()] == catalog
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_csv_part_files_are_read_in_order(spark, tmp_out, multiline):
+    target = os.path.join(tmp_out, "ordered")
+    numbers = spark.range(0, 3000).select((F.col("id") * 7919 % 3001).alias("n"), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("fill"))
+    write_csv(numbers.repartitionByRange(5, F.desc("n")).sortWithinPartitions(F.desc("n")), target, rows_per_file=130)
+    back = [r.n for r in read_csv(spark, target, numbers.schema, multiline=multiline, in_order=True).collect()]
+    assert back == sorted(back, reverse=True) and len(set(back)) == 3000
 
 
 def test_incremental_runs_equal_full_ingest(spark, small_root, tmp_out):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.jobs.dashboard import shared_songs, songs
-from tracklake.plans import clusters, rhythm
+from tracklake.plans import clusters, profiles, rhythm
 from tracklake.plans import songs as plan
 from tracklake.plans.records import scan_songs
 from tracklake.sources.tables import read_tables, table_path
@@ -52,6 +52,16 @@ def cluster_songs(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
     return result
 
 
+def feature_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly popularity, year, artist scores and audio features go together, pair by pair."""
+    return profiles.feature_correlations(shared_songs(spark, root))
+
+
+def profile_track_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Which fields of the track files are filled, constant or useless for analysis."""
+    return profiles.profile_fields(read_tables(spark, root))
+
+
 def cover_songs(spark: SparkSession, root: str) -> DataFrame:
     """Songs that may be covers: another artist released the title first."""
     return plan.cover_songs(shared_songs(spark, root))

@@ -1,4 +1,4 @@
-"""Row positions: a dense 0-based index in a stated order, and zip by position."""
+"""Row positions: a dense 0-based index in a stated order, running totals, and zip by position."""
 
 from __future__ import annotations
 
@@ -56,6 +56,27 @@ def number_rows(ordered: DataFrame, name: str = "row_number") -> DataFrame:
     return indexed.drop(bucket, pos, "__row_index_offset")
 
 
+def running_totals(df: DataFrame, order_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_before`` for each column: its sum over all rows earlier in the order.
+
+    ``order_by`` must be total. Rows are range-partitioned and written once as a
+    checkpoint; each bucket is summed on its own, and the totals of the buckets before it
+    (a table with one row per bucket) are added.
+    """
+    shared_dir(df.sparkSession)
+    bucket = "__running_bucket"
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.repartitionByRange(parts, *order_by).withColumn(bucket, F.spark_partition_id()).checkpoint(eager=True)
+    earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    sums = dealt.groupBy(bucket).agg(*[F.sum(c).alias(c) for c in columns])
+    before = earlier(Window.orderBy(bucket))
+    sums = sums.select(bucket, *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"__{c}_offset") for c in columns])
+    within = earlier(Window.partitionBy(bucket).orderBy(*order_by))
+    rows = dealt.select("*", *[F.coalesce(F.sum(c).over(within), F.lit(0)).alias(f"__{c}_within") for c in columns])
+    totals = [(F.col(f"__{c}_offset") + F.col(f"__{c}_within")).alias(f"{c}_before") for c in columns]
+    return rows.join(F.broadcast(sums), bucket).select(*df.columns, *totals)
+
+
 def zip_by_position(
     left: DataFrame,
     right: DataFrame,
