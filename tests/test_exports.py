@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,10 +13,10 @@ from tests.conftest import dataset
 from tracklake.jobs import dashboard, explore, exports
 from tracklake.plans import exports as plan
 from tracklake.plans.explore import ExploreParams
-from tracklake.plans.records import SONG_COLUMNS
+from tracklake.plans.records import SONG_COLUMNS, scan_songs
 from tracklake.sinks.csv import read_csv, write_csv
 from tracklake.sources.tables import read_tables
-from tracklake.streaming.incremental import ingest_increment, replay_ingest, stored_songs
+from tracklake.streaming.incremental import committed_runs, ingest_increment, replay_ingest, stored_songs
 
 
 def rows(df):
@@ -115,6 +116,21 @@ def test_incremental_resumes_after_a_stop(spark, small_root, tmp_out):
     assert final.columns == SONG_COLUMNS
 
 
+def test_a_run_rewrites_only_buckets_with_new_songs(spark, small_root, tmp_out):
+    tables, store = read_tables(spark, small_root), os.path.join(tmp_out, "store3")
+    times = [r[0] for r in tables.files.select("modified_at").distinct().orderBy("modified_at").collect()]
+    ingest_increment(spark, tables, store, times[-4], buckets=50)
+    final = ingest_increment(spark, tables, store, buckets=7)  # the store keeps its fifty
+    first, second = committed_runs(spark, store).orderBy("run").collect()
+    assert first.bucket_count == second.bucket_count == 50
+    new = {r.path for r in spark.read.parquet(f"{store}/processed/run=1").collect()}
+    ids = {r.song_id or "" for r in scan_songs(tables).collect() if r.source_file in new}
+    folders = {int(f.split("=")[1]) for f in os.listdir(f"{store}/songs/run=1") if f.startswith("bucket=")}
+    assert folders == set(second.buckets) == {crc32(i.encode()) % 50 for i in ids}
+    assert len(folders) <= len(new) < 50
+    assert rows(final) == rows(dashboard.songs(spark, small_root))
+
+
 def test_explore_prunes_decades(spark, small_root, tmp_out):
     from tracklake.plans import explore as eplan
 
