@@ -21,7 +21,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that are likelier toxic than not."""
-    model = toxicity.train_on(docs, toxicity.labelled_documents(spark, root, docs))
+    model = toxicity.train_on(docs, toxicity.training_labels(spark, root))
     return toxicity.keep_clean(docs, model)
 
 

@@ -259,6 +259,19 @@ def test_toxic_words_are_found_without_word_edges(spark):
     assert [r.score > 0.5 for r in toxicity.score(docs, model).orderBy("doc_id").collect()] == [True, False] * 3 + [True, True]
 
 
+def test_toxicity_is_learned_from_every_labelled_text(spark):
+    # ten insults, made up for this test, in five of 40,000 texts each
+    insults = [c * 2 + "stinker" for c in "bcdfghjklm"]
+    texts = ["kara losu mine"] * 40_000
+    texts[::800] = [f"kara losu {x}" for x in insults * 5]
+    toxic = [int("stinker" in t) for t in texts]
+    rows = spark.createDataFrame(pa.table({"doc_id": range(40_000), "text": texts, "toxic": toxic}))
+    model = toxicity.train_on(rows, rows)
+    docs = docs_of(spark, ["kara losu mine", *(f"kara losu {x}" for x in insults)])
+    scores = [r.score for r in toxicity.score(docs, model).orderBy("doc_id").collect()]
+    assert min(scores[1:]) > 2 * scores[0]
+
+
 def test_quality_rules_match_their_column(spark):
     rng = np.random.default_rng(2)
     x = rng.random((2000, 2))

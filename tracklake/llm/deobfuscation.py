@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Mapping
 
 import numpy as np
@@ -93,20 +92,24 @@ def count_letters(docs: DataFrame) -> np.ndarray:
     return counts
 
 
-def count_words(texts: pa.Array, step: int = 500) -> dict[str, int]:
-    """How often the most frequent words occur; the empty word stands for all others."""
-    total: Counter[str] = Counter()
-    for at in range(0, len(texts), step):
-        _, codes, words = plain_tokens(texts.slice(at, step))
-        for word, n in zip(words.to_pylist(), np.bincount(codes, minlength=len(words)).tolist(), strict=True):
-            total[word] += n
-    del total[""]
-    known = {word: n for word, n in total.most_common(KNOWN_WORDS) if n > 2 and len(word) <= LONGEST}
-    return known | {"": total.total() - sum(known.values()) + 1}
+def count_words(docs: DataFrame) -> dict[str, int]:
+    """How often the ``KNOWN_WORDS`` most frequent words of all texts occur."""
+
+    def run(batches):
+        for batch in small_batches(batches):
+            _, codes, words = plain_tokens(batch.column(0))
+            yield pa.record_batch([words, pa.array(np.bincount(codes, minlength=len(words)).astype(np.int64))], ["word", "n"])
+
+    rows = docs.select(F.col("text").cast("string")).mapInArrow(run, "word string, n long")
+    rows = rows.filter(F.length("word").between(1, LONGEST)).groupBy("word").agg(F.sum("n").alias("n")).filter("n > 2")
+    return dict(map(tuple, rows.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()))
 
 
 class Decoder:
-    """Restores words by a trigram model of letters made from ``counts``, and word edges by ``words`` of ``count_words``."""
+    """Restores words by a trigram model of letters made from ``counts``, and word edges by ``words`` of ``count_words``.
+
+    Both are counted over the same texts.
+    """
 
     def __init__(self, counts: np.ndarray, words: Mapping[str, int] | None = None) -> None:
         grams = counts.reshape(LETTERS, LETTERS, LETTERS)
@@ -115,7 +118,9 @@ class Decoder:
         model = (grams + 20 * smooth) / (grams.sum(axis=2, keepdims=True) + 20)
         self.cost = (-np.log(model)).tolist()
         self.known: dict[str, str] = {}
-        words = words or {"": 1}
+        words = words or {}
+        others = grams[0, 0, 1:].sum() - sum(words.values())  # every word has one first letter
+        words = {**words, "": max(int(others), 0) + 1}
         every = sum(words.values())
         self.rarity = {word: math.log(every / n) for word, n in words.items()}
 

@@ -26,6 +26,19 @@ def about(rows: DataFrame, key: str, most: int) -> DataFrame:
     return rows if total <= most else rows.filter(chosen(key, most, total))
 
 
+def likely(rows: DataFrame, keys: DataFrame, key: str, bits: int = 24) -> DataFrame:
+    """The rows whose key occurs in ``keys``, and a few others.
+
+    Ahead of a join it spares most rows the shuffle. Every task gets one bit for each of the
+    2^bits values of a hash, in words of 64 bits, however many keys there are.
+    """
+    code = F.xxhash64(F.col(key).cast("string")).bitwiseAND((1 << bits) - 1)
+    word, bit = F.shiftright(code, 6), code.bitwiseAND(63).cast("int")
+    marks = keys.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_marks"))
+    found = rows.join(F.broadcast(marks), word == F.col("_word"))
+    return found.filter(F.getbit("_marks", bit) == 1).drop("_word", "_marks")
+
+
 def labelled(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
     """(doc_id, text, label) of about ``most`` labelled documents, at most.
 
