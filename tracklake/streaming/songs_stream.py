@@ -6,21 +6,20 @@ track files as they land in a folder and decodes only the new ones;
 modified_at, archive``) landing as Parquet files and joins each new entry
 to the already decoded records of that file. Records are cleaned as in
 :func:`scan_songs`. A
-stateful operator keyed by song id (``applyInPandasWithState``) holds the
-current record of each song, the one with the smallest ``source_file``.
-When a micro-batch improves it, the operator emits the old record with sign
--1 and the new one with sign +1. Choosing the smallest file is idempotent and
+streaming aggregate keyed by song id holds the current record of each song,
+the one with the smallest ``source_file``, and when it arrived.
+When a micro-batch improves it, the new record is emitted. Choosing the smallest file is idempotent and
 order-free, so late files (an old ``modified_at`` seen after newer ones) and
 files delivered twice give the same final table; no watermark drops anything.
 
 Each micro-batch then
 
-- appends its +1 records to a changelog partitioned by batch id; the current
+- appends its new records to a changelog partitioned by batch id; the current
   songs table is the changelog deduplicated on read;
-- folds the signed records into a small state table (song totals, songs per
-  artist id, songs per year), so the overview is maintained from changes
-  only: the work per batch grows with the changes, the number of artists
-  and the number of years, never with the whole table.
+- folds them (sign +1) and the records they replace (sign -1) into a small state
+  table (song totals, songs per artist id, songs per year), so the overview is
+  maintained from changes only. The changelog is read just when a batch replaces
+  records of earlier ones.
 
 Both writes replace only the batch's own partition, so a batch replayed after
 a restart from the checkpoint leaves exactly one copy.
@@ -28,13 +27,9 @@ a restart from the checkpoint leaves exactly one copy.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
     BinaryType,
     DoubleType,
@@ -80,9 +75,6 @@ def _type(name: str):
 
 
 SONG_SCHEMA = StructType([StructField(c, _type(c)) for c in SONG_COLUMNS])
-STATE_SCHEMA = StructType([f for f in SONG_SCHEMA.fields if f.name != "song_id"])
-CHANGE_SCHEMA = StructType([*SONG_SCHEMA.fields, StructField("sign", IntegerType())])
-_STATE_FIELDS = [f.name for f in STATE_SCHEMA.fields]
 
 # Overview state: one row per (kind, name, year) with a count n.
 TOTALS = ("song_count", "songs_with_hotness", "songs_with_year", "songs_with_location")
@@ -97,43 +89,25 @@ def listing_stream(spark: SparkSession, landing: str, files_per_trigger: int | N
     return reader.parquet(landing)
 
 
-def _native(v, column: str):
-    """A pandas cell as a plain Python value of the column's type (NaN is NULL).
-
-    pandas holds integer columns with NULLs as floats, so they are turned
-    back into ints here.
-    """
-    if v is None or (isinstance(v, float) and v != v):
-        return None
-    v = v.item() if hasattr(v, "item") else v
-    return int(v) if column in _INTS else v
-
-
-def _best_record(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the smallest-file record of one song id; emit -1/+1 on a change."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = rows.loc[rows["source_file"].idxmin()]
-    old = state.get if state.exists else None
-    if old is not None and old[_STATE_FIELDS.index("source_file")] <= best["source_file"]:
-        return
-    new = tuple(_native(best[c], c) for c in _STATE_FIELDS)
-    state.update(new)
-    song_id = key[0]
-    out = [(song_id, *new, 1)]
-    if old is not None:
-        out.append((song_id, *old, -1))
-    cols = ["song_id", *_STATE_FIELDS, "sign"]
-    frame = pd.DataFrame(out, columns=cols).astype(object)
-    yield frame[[f.name for f in CHANGE_SCHEMA.fields]]
+def _new_records(records: DataFrame) -> DataFrame:
+    """Streaming plan: the record of each song id that a micro-batch changes, and whether it replaces an older one."""
+    now = F.current_timestamp()  # one time for a whole micro-batch, also when it is replayed
+    rest = [c for c in SONG_COLUMNS if c not in ("song_id", "source_file")]
+    arrived = records.withColumn("arrived", now)
+    best = arrived.groupBy("song_id").agg(
+        F.min(F.struct("source_file", "arrived", *rest)).alias("best"), F.min("arrived").alias("first_arrived")
+    )
+    changed = best.where(F.col("best.arrived") == now)
+    return changed.select(
+        *[F.col(c if c == "song_id" else f"best.{c}").alias(c) for c in SONG_COLUMNS],
+        (F.col("first_arrived") != now).alias("replaces"),
+    )
 
 
 def song_changes(listing: DataFrame, tables: TrackTables) -> DataFrame:
-    """Streaming plan: signed record changes per song id."""
+    """Streaming plan: changed records per song id."""
     new_files = listing.where(is_track_file("path")).select(F.col("path").alias("source_file"))
-    records = song_rows_for(new_files, tables)
-    return records.groupBy("song_id").applyInPandasWithState(
-        _best_record, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    return _new_records(song_rows_for(new_files, tables))
 
 
 def file_stream(spark: SparkSession, dataset_dir: str, glob: str = "*.h5", files_per_trigger: int | None = None) -> DataFrame:
@@ -151,10 +125,7 @@ def file_stream(spark: SparkSession, dataset_dir: str, glob: str = "*.h5", files
 
 def decoded_song_changes(files: DataFrame, decoder) -> DataFrame:
     """Streaming plan from file bytes: decode, clean row 0, keep the best per id."""
-    records = song_rows_from_decoded(decode_files(files, decoder))
-    return records.groupBy("song_id").applyInPandasWithState(
-        _best_record, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    return _new_records(song_rows_from_decoded(decode_files(files, decoder)))
 
 
 def fold_overview(previous: DataFrame, changes: DataFrame) -> DataFrame:
@@ -229,12 +200,25 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def _signed(changes: DataFrame, store: str, batch_id: int) -> DataFrame:
+    """The new records of a batch with sign +1, and those of earlier batches that they replace with sign -1."""
+    signed = changes.select(*SONG_COLUMNS, F.lit(1).alias("sign"))
+    replaced = changes.where("replaces").select(F.col("song_id").alias("replaced_id"))
+    if replaced.isEmpty():
+        return signed
+    log = changes.sparkSession.read.schema(StructType([*SONG_SCHEMA.fields, StructField("batch_id", LongType())])).parquet(f"{store}/changelog")
+    log = log.where(F.col("batch_id") < batch_id)
+    log = log.join(replaced, F.col("song_id").eqNullSafe(F.col("replaced_id")), "left_semi")
+    old = keep_first(log, ["song_id"], ["source_file"])
+    return signed.union(old.select(*SONG_COLUMNS, F.lit(-1)))
+
+
 def _sink(store: str):
     def write_batch(changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
         changes = changes.checkpoint(eager=True)
-        _write_partition(changes.where(F.col("sign") == 1).select(*SONG_COLUMNS), f"{store}/changelog", batch_id)
-        state = fold_overview(_previous_state(spark, store, batch_id), changes).checkpoint(eager=True)
+        _write_partition(changes.select(*SONG_COLUMNS), f"{store}/changelog", batch_id)
+        state = fold_overview(_previous_state(spark, store, batch_id), _signed(changes, store, batch_id)).checkpoint(eager=True)
         # written by its path, so that an empty state is there too
         state.write.mode("overwrite").parquet(f"{store}/overview_state/batch_id={batch_id}")
         _write_partition(overview_from_state(state), f"{store}/overview", batch_id)
@@ -243,7 +227,7 @@ def _sink(store: str):
 
 
 def _start(changes: DataFrame, store: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(_sink(store))
+    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_sink(store))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
