@@ -107,7 +107,7 @@ def _new_records(records: DataFrame) -> DataFrame:
 def song_changes(listing: DataFrame, tables: TrackTables) -> DataFrame:
     """Streaming plan: changed records per song id."""
     new_files = listing.where(is_track_file("path")).select(F.col("path").alias("source_file"))
-    return _new_records(song_rows_for(new_files, tables))
+    return _new_records(song_rows_for(new_files, tables, broadcast=False))
 
 
 def file_stream(spark: SparkSession, dataset_dir: str, glob: str = "*.h5", files_per_trigger: int | None = None) -> DataFrame:
