@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from zlib import crc32
 
 import numpy as np
@@ -292,6 +293,27 @@ def test_languages(spark):
     assert {r.doc_id for r in language.keep_identified(docs, model).collect()} == {0, 1}
 
 
+def test_language_training_keeps_few_bytes_of_each_text():
+    rng = random.Random(3)
+    texts = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(1500)) for _ in range(300)]
+    subwords = sum(len(language._counts(text)[0]) for text in texts)
+    tracemalloc.start()
+    rows = language.count_all(texts)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert len(rows) == len(texts) and held < 7 * subwords
+    for text, (found, shares) in zip(texts[::50], rows[::50], strict=True):
+        assert np.array_equal(found, language._counts(text)[0]) and np.array_equal(shares, language._counts(text)[1])
+
+
+def test_rare_features_stay_out_of_the_driver(spark):
+    docs = docs_of(spark, ["common rare", "common", "common", None])
+    model = toxicity.ToxicityModel(np.ones(28**3), np.zeros(1 << toxicity.BITS), 0.0, 0.0)
+    every, frequent = toxicity.count_features(docs, model), toxicity.count_features(docs, model, least=3)
+    assert set(every.tolist()) == {0, 1, 3}
+    assert np.array_equal(frequent, np.where(every >= 3, every, 0))
+
+
 def test_without_labelled_texts_no_language_is_told(spark):
     docs = spark.createDataFrame([(1, "kara losu", None), (2, None, "aa")], "doc_id long, text string, lang string")
     for rows in (docs, docs.limit(0)):

@@ -67,7 +67,21 @@ def _counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     for subwords, owners, bounds in grams(words, WIDTHS, BITS):
         total += np.bincount(subwords, np.repeat(times[owners], np.diff(bounds)), 1 << BITS)
     found = np.flatnonzero(total)
-    return found, (total[found] / max(total.sum(), 1)).astype(np.float32)
+    return found.astype(np.uint16), (total[found] / max(total.sum(), 1)).astype(np.float32)
+
+
+def count_all(texts: list[str], block: int = 250) -> list[tuple[np.ndarray, np.ndarray]]:
+    """``_counts`` of each text.
+
+    Rows of a block of texts are views of two large arrays: unlike thousands of small
+    ones, these go back to the system once training is over.
+    """
+    rows = []
+    for at in range(0, len(texts), block):
+        found, shares = zip(*map(_counts, texts[at : at + block]), strict=True)
+        ends = np.cumsum([len(x) for x in found])[:-1]
+        rows += zip(np.split(np.concatenate(found), ends), np.split(np.concatenate(shares), ends), strict=True)
+    return rows
 
 
 def train(texts: list[str], labels: list[str], epochs: int = 6, reject: float = 0.001, seed: int = 1) -> LanguageModel:
@@ -88,7 +102,7 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, reject: float =
         words = text.split() or [""]
         at = int(rng.integers(len(words)))
         short.append(" ".join(words[at : at + int(rng.integers(1, 9))]))
-    rows = [_counts(x) for x in texts] + [_counts(x) for x in short]
+    rows = count_all(texts) + count_all(short)
     target = np.concatenate([target, target])
     kept = np.tile(rng.random(len(texts)) < 0.1, 2) if len(texts) >= 50 else np.zeros(len(rows), bool)
     table = (rng.standard_normal((1 << BITS, DIMENSIONS)) / DIMENSIONS).astype(np.float32)

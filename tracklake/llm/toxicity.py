@@ -81,8 +81,11 @@ def found_features(texts: pa.Array, decoder: Decoder, wanted: np.ndarray) -> tup
     return pairs >> BITS, pairs & ((1 << BITS) - 1), sizes
 
 
-def count_features(docs: DataFrame, model: ToxicityModel, wanted: np.ndarray | None = None) -> np.ndarray:
-    """How many texts have each feature (of the wanted ones); the driver gets one number for each feature at most."""
+def count_features(docs: DataFrame, model: ToxicityModel, wanted: np.ndarray | None = None, least: int = 1) -> np.ndarray:
+    """How many texts have each feature (of the wanted ones), or 0 if fewer than ``least`` do.
+
+    The driver gets one number for each feature with ``least`` texts.
+    """
     shared = docs.sparkSession.sparkContext.broadcast((model.counts, model.words, None if wanted is None else np.packbits(wanted)))
 
     def run(batches):
@@ -95,7 +98,8 @@ def count_features(docs: DataFrame, model: ToxicityModel, wanted: np.ndarray | N
         seen = np.flatnonzero(n)
         yield pa.record_batch([pa.array(seen), pa.array(n[seen])], ["feature", "n"])
 
-    rows = docs.select("text").mapInArrow(run, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
+    rows = docs.select("text").mapInArrow(run, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n"))
+    rows = rows.filter(F.col("n") >= least).toArrow()
     n = np.zeros(1 << BITS, np.int64)
     n[rows["feature"].to_numpy()] = rows["n"].to_numpy()
     return n
@@ -108,8 +112,8 @@ def telling_features(docs: DataFrame, toxic: DataFrame, n_toxic: int, model: Tox
     """
     texts = tables.likely(docs, toxic, "doc_id").join(toxic, "doc_id")
     sizes = (docs.count(), n_toxic)
-    with_it = count_features(texts, model)
-    seen = np.flatnonzero(with_it > 2)  # fewer are never significant
+    with_it = count_features(texts, model, least=3)  # fewer are never significant
+    seen = np.flatnonzero(with_it)
     wanted = np.zeros(1 << BITS, bool)
     wanted[seen] = True
     # how many standard deviations more toxic texts have the feature than if they were drawn from all texts
