@@ -324,7 +324,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     links = stored(linked(cells.select(F.col("node").alias("a"), F.col("cell").alias("b")), docs, firsts, key), "links")
     joined = stored(connected_components(links), "joined")
     more = look_up(docs, destinations(listed, cells, joined, firsts, key), key)
-    groups = stored(connected_components(links.union(more)), "components")
+    known = joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    groups = stored(connected_components(known.union(more)), "components")
     rows = described.select(key, "n_shingles", "node").join(groups, "node", "left")
     rows = rows.withColumn("component", F.coalesce("component", "node"))
     least = rows.filter("node is not null").groupBy("component").agg(F.min(key).alias("component_id"))
